@@ -20,6 +20,7 @@ with the best held-out ROC-AUC wins (earlier family on ties).
 from __future__ import annotations
 
 import json
+import math
 import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -53,7 +54,8 @@ GRIDS: dict[str, list[dict]] = {
 }
 WEIGHTED = {"logistic_regression": True, "random_forest": True, "gradient_boosting": False}
 MAX_TREE_DEPTH = 30
-FIT_THREADS = 4
+FIT_THREADS = 16
+ROWS_PER_PARTITION = 200_000
 
 
 def grid_point_text(params: dict) -> str:
@@ -99,13 +101,19 @@ def make_classifier(family: str, params: dict, weight_sum: float):
 
 
 def _prepared(train: DataFrame):
-    """Fit preprocessing on ``train`` and return (preprocessor, vectors, weight sum)."""
+    """Fit preprocessing on ``train``; return (preprocessor, persisted vectors, weight sum).
+
+    Vectors are laid out in ``ceil(rows / ROWS_PER_PARTITION)`` partitions:
+    iterative fitters run one Spark job per iteration, so tiny tables should
+    not be spread over many tasks, while large ones keep full parallelism.
+    """
     pre = CustomerPreprocessor().fit(train)
     weighted = with_class_weights(train)
     vectors = pre.transform(weighted).select("CustomerId", "label", "weight", "features")
-    vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)
-    weight_sum = vectors.agg(F.sum("weight")).first()[0]
-    return pre, vectors, float(weight_sum)
+    stats = weighted.agg(F.count(F.lit(1)).alias("n"), F.sum("weight").alias("w")).first()
+    parts = max(1, math.ceil(stats["n"] / ROWS_PER_PARTITION))
+    vectors = vectors.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
+    return pre, vectors, float(stats["w"])
 
 
 def fit_pipeline(
@@ -152,33 +160,49 @@ def _score_of(scored: DataFrame, single_class_train: bool) -> float:
 
 
 def grid_search_cv(folds: DataFrame, families: Sequence[str] = FAMILIES) -> DataFrame:
-    """Mean three-fold score of every grid point; ``is_best`` per family."""
+    """Mean three-fold score of every grid point; ``is_best`` per family.
+
+    Preprocessing is fitted once per fold on that fold's training rows; then
+    every (fold, grid point) fit is submitted at once from a thread pool so
+    Spark interleaves their jobs.
+    """
     spark = folds.sparkSession
     n_folds = int(folds.agg(F.max("fold")).first()[0]) + 1
-    scores: dict[tuple[str, int], list[float]] = {}
-    for f in range(n_folds):
-        train = folds.where(F.col("fold") != f).drop("fold")
-        valid = folds.where(F.col("fold") == f).drop("fold")
-        single = train.select("label").distinct().count() < 2
-        pre, vectors, wsum = _prepared(train)
-        valid_vec = pre.transform(valid).select("CustomerId", "label", "features").persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
-        try:
-            jobs = [(fam, i, p) for fam in families for i, p in enumerate(GRIDS[fam])]
-
-            def run(job):
-                fam, i, params = job
-                clf = make_classifier(fam, params, wsum).fit(vectors)
-                scored = clf.transform(valid_vec).select(
-                    "label", vector_to_array("probability")[1].alias("probability")
-                )
-                return fam, i, _score_of(scored, single)
-
-            with ThreadPoolExecutor(max_workers=FIT_THREADS) as pool:
-                for fam, i, s in pool.map(run, jobs):
-                    scores.setdefault((fam, i), []).append(s)
-        finally:
+    prepared = []
+    try:
+        for f in range(n_folds):
+            train = folds.where(F.col("fold") != f).drop("fold")
+            valid = folds.where(F.col("fold") == f).drop("fold")
+            single = train.select("label").distinct().count() < 2
+            pre, vectors, wsum = _prepared(train)
+            valid_vec = pre.transform(valid).select("label", "features").persist(
+                StorageLevel.MEMORY_AND_DISK
+            )
+            prepared.append((vectors, valid_vec, wsum, single))
+
+        def run(job):
+            f, fam, i, params = job
+            vectors, valid_vec, wsum, single = prepared[f]
+            clf = make_classifier(fam, params, wsum).fit(vectors)
+            scored = clf.transform(valid_vec).select(
+                "label", vector_to_array("probability")[1].alias("probability")
+            )
+            return fam, i, _score_of(scored, single)
+
+        jobs = [
+            (f, fam, i, p)
+            for f in range(n_folds)
+            for fam in families
+            for i, p in enumerate(GRIDS[fam])
+        ]
+        # Longest fits first so the pool drains evenly.
+        jobs.sort(key=lambda j: j[1] != "gradient_boosting")
+        scores: dict[tuple[str, int], list[float]] = {}
+        with ThreadPoolExecutor(max_workers=FIT_THREADS) as pool:
+            for fam, i, s in pool.map(run, jobs):
+                scores.setdefault((fam, i), []).append(s)
+    finally:
+        for vectors, valid_vec, _, _ in prepared:
             vectors.unpersist()
             valid_vec.unpersist()
     rows = []
@@ -250,7 +274,7 @@ def train_and_select(
     results = []
     models = {}
     try:
-        for fam in families:
+        def refit(fam):
             params = next(p for p in GRIDS[fam] if grid_point_text(p) == best_points[fam])
             model = fit_pipeline(pre, vectors, wsum, fam, params)
             scored = positive_probability(model, test, ["label"])
@@ -263,8 +287,12 @@ def train_and_select(
                 "f1": float(m["f1"]),
                 "roc_auc": float(auc),
             }
-            models[fam] = model
-            results.append((fam, params, metrics))
+            return fam, params, metrics, model
+
+        with ThreadPoolExecutor(max_workers=len(families)) as pool:
+            for fam, params, metrics, model in pool.map(refit, families):
+                models[fam] = model
+                results.append((fam, params, metrics))
     finally:
         vectors.unpersist()
         split.unpersist()
