@@ -155,8 +155,9 @@ class CustomerPreprocessor:
                 OneHotEncoder(
                     inputCols=[f"_idx__{c}" for c in cat_cols],
                     outputCols=[f"_ohe__{c}" for c in cat_cols],
+                    # The indexer's extra "unseen" slot is the one dropped, so
+                    # unseen values encode as all zeros.
                     dropLast=True,
-                    handleInvalid="keep",
                 ),
             ]
         stages.append(
