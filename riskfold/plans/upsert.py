@@ -99,40 +99,90 @@ def applied_log(spark: SparkSession, store: str) -> DataFrame | None:
         return None
 
 
-def current_version(spark: SparkSession, store: str) -> str | None:
+def _log_state(spark: SparkSession, store: str) -> tuple[set, int, str | None]:
+    """(applied batch ids, next sequence number, current version path)."""
     log = applied_log(spark, store)
     if log is None:
-        return None
-    last = log.orderBy(F.desc("seq")).select("version").first()
-    return last[0] if last else None
+        return set(), 0, None
+    rows = log.collect()  # one row per applied unit
+    if not rows:
+        return set(), 0, None
+    last = max(rows, key=lambda r: r["seq"])
+    return {r["BatchId"] for r in rows}, last["seq"] + 1, last["version"]
 
 
-def apply_unit(spark: SparkSession, store: str, batch_id: str, rows: DataFrame) -> bool:
-    """Merge one unit into the store; False when it was already applied."""
-    log = applied_log(spark, store)
-    if log is not None and log.where(F.col("BatchId") == batch_id).limit(1).count() > 0:
+def current_version(spark: SparkSession, store: str) -> str | None:
+    return _log_state(spark, store)[2]
+
+
+class UnitLog:
+    """The store's append-only log of applied units, read once per run."""
+
+    def __init__(self, spark: SparkSession, store: str) -> None:
+        self.spark, self.store = spark, store
+        self.applied, self.next_seq, self.version = _log_state(spark, store)
+
+    def record(self, batch_id: str, version: str) -> None:
+        row = [(self.next_seq, batch_id, version)]
+        self.spark.createDataFrame(row, "seq long, BatchId string, version string").write.mode(
+            "append"
+        ).parquet(f"{self.store}/applied")
+        self.applied.add(batch_id)
+        self.next_seq += 1
+        self.version = version
+
+
+def apply_unit(
+    spark: SparkSession, store: str, batch_id: str, unit_stats: DataFrame, log: UnitLog | None = None
+) -> bool:
+    """Merge one unit's statistics into the store; False when already applied."""
+    log = log or UnitLog(spark, store)
+    if batch_id in log.applied:
         return False
-    seq = 0 if log is None else int(log.agg(F.max("seq")).first()[0]) + 1
-    prev = current_version(spark, store)
-    stored = _empty_stats(spark) if prev is None else spark.read.parquet(prev)
-    merged = merge_statistics(stored, batch_statistics(rows))
-    version = f"{store}/versions/v{seq:08d}"
+    stored = _empty_stats(spark) if log.version is None else spark.read.parquet(log.version)
+    merged = merge_statistics(stored, unit_stats)
+    version = f"{store}/versions/v{log.next_seq:08d}"
     merged.write.mode("overwrite").parquet(version)
     # Recorded after the data is written: a stop in between re-runs the unit.
-    spark.createDataFrame([(seq, batch_id, version)], "seq long, BatchId string, version string").write.mode(
-        "append"
-    ).parquet(f"{store}/applied")
+    log.record(batch_id, version)
     return True
 
 
+def stage_units(tx: DataFrame, store: str) -> str:
+    """Per-(BatchId, customer) statistics of all units in one pass, written
+    partitioned by ``BatchId`` so each unit later reads only its own folder."""
+    path = f"{store}/staged"
+    stats = batch_statistics_by_unit(tx)
+    stats.write.mode("overwrite").partitionBy("BatchId").parquet(path)
+    return path
+
+
+def batch_statistics_by_unit(tx: DataFrame) -> DataFrame:
+    amount = clean_amount(tx)
+    value = clean_amount(tx, "Value")
+    src = count_source(tx)
+    counted = amount if src == "Amount" else F.col(src)
+    return tx.where(F.col("CustomerId").isNotNull()).groupBy("BatchId", "CustomerId").agg(
+        F.count(amount).alias("n_amount"),
+        F.coalesce(F.sum(amount), F.lit(0.0)).alias("sum_amount"),
+        F.coalesce(F.var_pop(amount) * F.count(amount), F.lit(0.0)).alias("m2_amount"),
+        F.count(value).alias("n_value"),
+        F.coalesce(F.sum(value), F.lit(0)).cast("bigint").alias("sum_value"),
+        F.count(counted).alias("n_tx"),
+    )
+
+
 def upsert_batches(tx: DataFrame, store: str) -> DataFrame:
     """Apply every ``BatchId`` unit of ``tx`` in order; return the stored aggregates."""
     spark = tx.sparkSession
-    batch_ids = [r[0] for r in tx.select("BatchId").distinct().orderBy("BatchId").collect()]
+    staged = spark.read.parquet(stage_units(tx, store))  # listed once
+    batch_ids = sorted(
+        r[0] for r in staged.select("BatchId").distinct().collect()
+    )  # one row per delivery batch
+    log = UnitLog(spark, store)
     for bid in batch_ids:
-        apply_unit(spark, store, bid, tx.where(F.col("BatchId") == bid))
-    version = current_version(spark, store)
-    stats = _empty_stats(spark) if version is None else spark.read.parquet(version)
+        apply_unit(spark, store, bid, staged.where(F.col("BatchId") == bid).drop("BatchId"), log)
+    stats = _empty_stats(spark) if log.version is None else spark.read.parquet(log.version)
     return aggregates_view(stats)
 
 

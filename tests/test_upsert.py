@@ -4,7 +4,7 @@ import pytest
 
 from fixtures import by_key
 from riskfold.operators.customers import customer_aggregates
-from riskfold.plans.upsert import aggregates_view, apply_unit, current_version, upsert_batches
+from riskfold.plans.upsert import aggregates_view, apply_unit, batch_statistics, current_version, upsert_batches
 
 
 def test_upsert_equals_full_aggregation_and_reruns_are_noops(spark, tiny_dir):
@@ -12,7 +12,7 @@ def test_upsert_equals_full_aggregation_and_reruns_are_noops(spark, tiny_dir):
     store = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/store"
     got = by_key(upsert_batches(tx, store))
     first_batch = tx.select("BatchId").orderBy("BatchId").first()[0]
-    assert apply_unit(spark, store, first_batch, tx.where(tx.BatchId == first_batch)) is False
+    assert apply_unit(spark, store, first_batch, batch_statistics(tx.where(tx.BatchId == first_batch))) is False
     again = by_key(aggregates_view(spark.read.parquet(current_version(spark, store))))
     want = by_key(customer_aggregates(tx))
     assert set(got) == set(want) == set(again)
