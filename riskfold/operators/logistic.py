@@ -1,0 +1,98 @@
+"""Exact weighted L2 logistic regression by distributed Newton steps.
+
+Minimises ``sum_i w_i * logloss_i + |b|^2 / (2 C)`` (intercept unpenalised).
+Each Newton step is one pass over the data: every partition sums its
+gradient and Hessian contributions (a ``d x d`` block, d = number of
+features + 1) and only those partial sums -- one row per partition -- reach
+the driver, where the ``d x d`` system is solved.  The objective is strictly
+convex, so a few damped Newton steps reach the optimum to machine precision,
+where first-order solvers crawl when features are collinear.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_STATS_SCHEMA = "loss double, grad array<double>, hess array<double>"
+
+
+def _partial_stats(beta: np.ndarray):
+    d = len(beta)
+
+    def stats(batches):
+        g = np.zeros(d)
+        h = np.zeros((d, d))
+        loss = 0.0
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = np.column_stack([np.stack(pdf["x"].to_numpy()), np.ones(len(pdf))])
+            y = pdf["label"].to_numpy(dtype=float)
+            w = pdf["weight"].to_numpy(dtype=float)
+            z = x @ beta
+            p = 1.0 / (1.0 + np.exp(-z))
+            loss += float(np.sum(w * (np.logaddexp(0.0, z) - y * z)))
+            g += x.T @ (w * (p - y))
+            h += (x * (w * p * (1.0 - p))[:, None]).T @ x
+        yield pd.DataFrame({"loss": [loss], "grad": [g.tolist()], "hess": [h.ravel().tolist()]})
+
+    return stats
+
+
+def _totals(rows: DataFrame, beta: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    d = len(beta)
+    parts = rows.mapInPandas(_partial_stats(beta), _STATS_SCHEMA).collect()  # one row per partition
+    loss = sum(r["loss"] for r in parts)
+    g = np.sum([np.asarray(r["grad"]) for r in parts], axis=0)
+    h = np.sum([np.asarray(r["hess"]).reshape(d, d) for r in parts], axis=0)
+    return loss, g, h
+
+
+def fit_l2_logistic(
+    vectors: DataFrame,
+    C: float = 1.0,
+    *,
+    features_col: str = "features",
+    label_col: str = "label",
+    weight_col: str = "weight",
+    max_iter: int = 100,
+    tol: float = 1e-10,
+) -> tuple[np.ndarray, float]:
+    """Coefficients and intercept of the weighted L2 logistic regression."""
+    rows = vectors.select(
+        vector_to_array(features_col).alias("x"),
+        F.col(label_col).cast("double").alias("label"),
+        F.col(weight_col).cast("double").alias("weight"),
+    )
+    n_features = len(vectors.select(features_col).first()[0])
+    d = n_features + 1
+    penalty = np.full(d, 1.0 / C)
+    penalty[-1] = 0.0
+    beta = np.zeros(d)
+
+    def objective(loss, b):
+        return loss + 0.5 * float(np.sum(penalty * b * b))
+
+    loss, g, h = _totals(rows, beta)
+    f = objective(loss, beta)
+    for _ in range(max_iter):
+        grad = g + penalty * beta
+        hess = h + np.diag(penalty)
+        step = np.linalg.solve(hess, grad)
+        decrement = float(grad @ step)
+        if decrement / 2.0 <= tol * max(1.0, abs(f)):
+            break
+        t = 1.0
+        while True:
+            cand = beta - t * step
+            c_loss, c_g, c_h = _totals(rows, cand)
+            c_f = objective(c_loss, cand)
+            if c_f <= f - 0.25 * t * decrement or t < 1e-8:
+                break
+            t *= 0.5
+        beta, f, g, h = cand, c_f, c_g, c_h
+    return beta[:-1], float(beta[-1])

@@ -37,6 +37,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riskfold.operators.logistic import fit_l2_logistic
 from riskfold.operators.metrics import classification_metrics, roc_auc
 from riskfold.operators.preprocess import CustomerPreprocessor
 from riskfold.operators.sampling import SEED, stratified_folds, stratified_split, with_class_weights
@@ -142,14 +143,19 @@ def fit_and_score_test(split: DataFrame, family: str, params: dict) -> DataFrame
 
 
 def logistic_coefficients(labelled: DataFrame, C: float = 1.0) -> DataFrame:
-    """Coefficients of the weighted L2 logistic regression on all rows."""
-    pre, vectors, wsum = _prepared(labelled)
+    """Coefficients of the weighted L2 logistic regression on all rows.
+
+    Solved by distributed Newton steps to the unique optimum (see
+    ``riskfold.operators.logistic``), so the values do not depend on a
+    first-order solver's stopping point.
+    """
+    pre, vectors, _ = _prepared(labelled)
     try:
-        model = make_classifier("logistic_regression", {"C": C}, wsum).fit(vectors)
+        coef, intercept = fit_l2_logistic(vectors, C)
     finally:
         vectors.unpersist()
-    rows = [(n, float(v)) for n, v in zip(pre.feature_names, model.coefficients.toArray())]
-    rows.append(("(intercept)", float(model.intercept)))
+    rows = [(n, float(v)) for n, v in zip(pre.feature_names, coef)]
+    rows.append(("(intercept)", intercept))
     return labelled.sparkSession.createDataFrame(rows, "feature_name string, coefficient double")
 
 
