@@ -56,6 +56,8 @@ GRIDS: dict[str, list[dict]] = {
 WEIGHTED = {"logistic_regression": True, "random_forest": True, "gradient_boosting": False}
 MAX_TREE_DEPTH = 30
 FIT_THREADS = 16
+# Grid scoring needs ranks, not converged coefficients; final fits use 1e-8.
+GRID_LR_TOL = 1e-6
 ROWS_PER_PARTITION = 200_000
 
 
@@ -63,7 +65,7 @@ def grid_point_text(params: dict) -> str:
     return ",".join(f"model__{k}={params[k]}" for k in sorted(params))
 
 
-def make_classifier(family: str, params: dict, weight_sum: float):
+def make_classifier(family: str, params: dict, weight_sum: float, *, tol: float = 1e-8):
     if family == "logistic_regression":
         return LogisticRegression(
             featuresCol="features",
@@ -74,7 +76,7 @@ def make_classifier(family: str, params: dict, weight_sum: float):
             standardization=False,
             fitIntercept=True,
             maxIter=1000,
-            tol=1e-10,
+            tol=tol,
             family="binomial",
         )
     if family == "random_forest":
@@ -159,6 +161,25 @@ def logistic_coefficients(labelled: DataFrame, C: float = 1.0) -> DataFrame:
     return labelled.sparkSession.createDataFrame(rows, "feature_name string, coefficient double")
 
 
+def boosting_prefix_scores(model, rows: DataFrame, n_trees: int) -> DataFrame:
+    """``label`` and the margin of the first ``n_trees`` boosting stages.
+
+    The margin orders rows exactly as the class-1 probability of the
+    ``n_trees``-stage model does, which is all ROC-AUC needs; thresholded
+    accuracy uses the probability ``1 / (1 + exp(-2 margin))``.
+    """
+    out = rows
+    terms = []
+    for k, (tree, weight) in enumerate(zip(model.trees[:n_trees], model.treeWeights[:n_trees])):
+        tree = tree.copy().setFeaturesCol("features").setPredictionCol(f"_tree_{k}")
+        out = tree.transform(out)
+        terms.append(F.col(f"_tree_{k}") * F.lit(float(weight)))
+    margin = terms[0]
+    for t in terms[1:]:
+        margin = margin + t
+    return out.select("label", (F.lit(1.0) / (F.lit(1.0) + F.exp(-2.0 * margin))).alias("probability"))
+
+
 def _score_of(scored: DataFrame, single_class_train: bool) -> float:
     if single_class_train:
         return float(classification_metrics(scored).first()["accuracy"])
@@ -187,26 +208,42 @@ def grid_search_cv(folds: DataFrame, families: Sequence[str] = FAMILIES) -> Data
             prepared.append((vectors, valid_vec, wsum, single))
 
         def run(job):
-            f, fam, i, params = job
+            f, fam, points = job
             vectors, valid_vec, wsum, single = prepared[f]
-            clf = make_classifier(fam, params, wsum).fit(vectors)
+            if fam == "gradient_boosting":
+                # One fit of the longest boosting run scores every shorter run
+                # with the same learning rate: its first n trees are that model.
+                longest = max(p["n_estimators"] for _, p in points)
+                clf = make_classifier(fam, {**points[0][1], "n_estimators": longest}, wsum).fit(vectors)
+                return [
+                    (fam, i, _score_of(boosting_prefix_scores(clf, valid_vec, p["n_estimators"]), single))
+                    for i, p in points
+                ]
+            (i, params), = points
+            clf = make_classifier(fam, params, wsum, tol=GRID_LR_TOL).fit(vectors)
             scored = clf.transform(valid_vec).select(
                 "label", vector_to_array("probability")[1].alias("probability")
             )
-            return fam, i, _score_of(scored, single)
-
-        jobs = [
-            (f, fam, i, p)
-            for f in range(n_folds)
-            for fam in families
-            for i, p in enumerate(GRIDS[fam])
-        ]
+            return [(fam, i, _score_of(scored, single))]
+
+        jobs = []
+        for f in range(n_folds):
+            for fam in families:
+                points = list(enumerate(GRIDS[fam]))
+                if fam == "gradient_boosting":
+                    by_rate: dict[float, list] = {}
+                    for i, p in points:
+                        by_rate.setdefault(p["learning_rate"], []).append((i, p))
+                    jobs += [(f, fam, group) for group in by_rate.values()]
+                else:
+                    jobs += [(f, fam, [pt]) for pt in points]
         # Longest fits first so the pool drains evenly.
         jobs.sort(key=lambda j: j[1] != "gradient_boosting")
         scores: dict[tuple[str, int], list[float]] = {}
         with ThreadPoolExecutor(max_workers=FIT_THREADS) as pool:
-            for fam, i, s in pool.map(run, jobs):
-                scores.setdefault((fam, i), []).append(s)
+            for result in pool.map(run, jobs):
+                for fam, i, s in result:
+                    scores.setdefault((fam, i), []).append(s)
     finally:
         for vectors, valid_vec, _, _ in prepared:
             vectors.unpersist()
