@@ -20,7 +20,7 @@ from riskfold.operators.segments import (
     rfm_kmeans,
 )
 from riskfold.plans.tables import transaction_log
-from riskfold.session import output_path
+from riskfold.session import cut_lineage, output_path
 from riskfold.sources.csv_table import write_and_reload
 from riskfold.sources.transactions import MODE_COLUMNS, validate_columns
 
@@ -53,7 +53,9 @@ def build_modeling_table(
 ) -> DataFrame:
     """Labelled one-row-per-customer table in the modeling column order."""
     validate_columns(tx)
-    labelled = label_customers(customer_table(tx), k=k, seed=seed, n_starts=n_starts)
+    # Saved once: clustering reads the customer table in several passes.
+    customers = cut_lineage(customer_table(tx))
+    labelled = label_customers(customers, k=k, seed=seed, n_starts=n_starts)
     return labelled.select(*modeling_columns(labelled))
 
 

@@ -110,7 +110,11 @@ def _prepared(train: DataFrame):
     iterative fitters run one Spark job per iteration, so tiny tables should
     not be spread over many tasks, while large ones keep full parallelism.
     """
-    pre = CustomerPreprocessor().fit(train)
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        pre = CustomerPreprocessor().fit(train)
+    finally:
+        train.unpersist()
     weighted = with_class_weights(train)
     vectors = pre.transform(weighted).select("CustomerId", "label", "weight", "features")
     stats = weighted.agg(F.count(F.lit(1)).alias("n"), F.sum("weight").alias("w")).first()
@@ -194,10 +198,12 @@ def grid_search_cv(folds: DataFrame, families: Sequence[str] = FAMILIES) -> Data
     Spark interleaves their jobs.
     """
     spark = folds.sparkSession
+    folds = cut_lineage(folds)  # every fold's fits read it many times
     n_folds = int(folds.agg(F.max("fold")).first()[0]) + 1
     prepared = []
     try:
-        for f in range(n_folds):
+
+        def prepare(f):
             train = folds.where(F.col("fold") != f).drop("fold")
             valid = folds.where(F.col("fold") == f).drop("fold")
             single = train.select("label").distinct().count() < 2
@@ -205,7 +211,10 @@ def grid_search_cv(folds: DataFrame, families: Sequence[str] = FAMILIES) -> Data
             valid_vec = pre.transform(valid).select("label", "features").persist(
                 StorageLevel.MEMORY_AND_DISK
             )
-            prepared.append((vectors, valid_vec, wsum, single))
+            return vectors, valid_vec, wsum, single
+
+        with ThreadPoolExecutor(max_workers=n_folds) as pool:
+            prepared.extend(pool.map(prepare, range(n_folds)))
 
         def run(job):
             f, fam, points = job
@@ -307,7 +316,7 @@ def train_and_select(
     Returns one row per family with its best grid point and held-out metrics.
     """
     spark = labelled.sparkSession
-    split = stratified_split(labelled).persist(StorageLevel.MEMORY_AND_DISK)
+    split = cut_lineage(stratified_split(labelled))
     train = split.where(F.col("split") == "train").drop("split")
     test = split.where(F.col("split") == "test").drop("split")
     cv = grid_search_cv(stratified_folds(train), families).where("is_best").collect()
@@ -338,7 +347,6 @@ def train_and_select(
                 results.append((fam, params, metrics))
     finally:
         vectors.unpersist()
-        split.unpersist()
     key = "accuracy" if test_one_class else "roc_auc"
     winner = max(range(len(results)), key=lambda i: (results[i][2][key], -i))
     win_fam, win_params, win_metrics = results[winner]
