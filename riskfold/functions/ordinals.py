@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskfold.session import cut_lineage
+
 DEFAULT_BUCKETS = 128
 SKETCH_ACCURACY = 10_000
 
@@ -47,6 +49,8 @@ def prefix_sums(
     """
     keys, key_names = _group_keys(group_cols)
     base = df if group_cols else df.withColumn("_grp", F.lit(0))
+    # Bounds, bucket totals and local ranks each read the input: save it once.
+    base = cut_lineage(base)
     lead = order_cols[0]
     probs = [i / n_buckets for i in range(1, n_buckets)]
     bounds = base.groupBy(*key_names).agg(
