@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import json
 import math
+import time
 import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -415,9 +416,31 @@ def train_from_transactions(
         build_modeling_table(transaction_log(spark, data_dir)), f"{out_dir}/modeling_table"
     )
     results = train_and_select(feature_target_split(modeling), out_dir, results_table=results_table)
+    record = [(data_dir.rstrip("/"), f"{out_dir}/best_model", time.time())]
+    spark.createDataFrame(record, "data_dir string, model_path string, trained_at double").coalesce(
+        1
+    ).write.mode("overwrite").json(f"{out_dir}/source")
     return results, out_dir
 
 
+def latest_trained_model(spark: SparkSession, data_dir: str) -> str | None:
+    """Model path of the newest finished training run on ``data_dir``, if any."""
+    from riskfold.session import shared_root
+
+    pattern = f"{shared_root(spark)}/riskfold/training/*/source"
+    try:
+        runs = spark.read.schema("data_dir string, model_path string, trained_at double").json(pattern)
+        best = (
+            runs.where(F.col("data_dir") == data_dir.rstrip("/"))
+            .orderBy(F.desc("trained_at"))
+            .select("model_path")
+            .first()
+        )
+    except Exception:
+        return None
+    return best[0] if best else None
+
+
 def run_training_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One training run appended to an empty results table; returns the table."""
     from riskfold.session import output_path
