@@ -9,6 +9,8 @@ assignment works on a k-row table that is broadcast back.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
@@ -64,8 +66,8 @@ def rfm_kmeans(
         n = points.count()
         if n < k:
             raise ValueError(f"k-means needs at least {k} customers, got {n}")
-        best_model, best_cost = None, None
-        for start in range(n_starts):
+
+        def fit(start: int):
             model = KMeans(
                 k=k,
                 seed=seed + start,
@@ -75,9 +77,13 @@ def rfm_kmeans(
                 featuresCol="_rfm_vec",
                 predictionCol="_cluster",
             ).fit(points)
-            cost = model.summary.trainingCost
-            if best_cost is None or cost < best_cost:
-                best_model, best_cost = model, cost
+            return model.summary.trainingCost, start, model
+
+        # Starts are independent: submit them together so Spark interleaves
+        # their jobs; the lowest cost wins, ties to the earlier seed.
+        with ThreadPoolExecutor(max_workers=n_starts) as pool:
+            fits = list(pool.map(fit, range(n_starts)))
+        best_model = min(fits, key=lambda f: (f[0], f[1]))[2]
         assigned = best_model.transform(points).drop("_rfm_vec")
         # k-row profile of unfilled values decides the stable numbering.
         profile = assigned.groupBy("_cluster").agg(*[F.avg(c).alias(c) for c in RFM_COLUMNS])

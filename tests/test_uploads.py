@@ -4,7 +4,7 @@ HEADER = "TransactionId,CustomerId,Amount,Value,TransactionStartTime,ProductCate
 
 # Upload lines below are made up for the test.
 LINES = [
-    ("U1", 1, "﻿" + HEADER.replace(",", ", ")),
+    ("U1", 1, "\ufeff" + HEADER.replace(",", ", ")),
     ("U1", 2, 'T1,C1,10.5,11,2024-01-01T10:00:00Z,"airtime, bundle"'),
     ("U1", 3, 'T2,C1,NA,N/A,2024-01-02,"say ""hi"""'),
     ("U1", 4, ""),
@@ -38,3 +38,58 @@ def test_parse_and_quarantine(spark):
         ("U1", 6): "field count differs from header",
         ("U1", 7): "unclosed quote",
     }
+
+
+def _python_ingest(pdf):
+    """Independent parse of the uploads with the csv module."""
+    import csv
+
+    missing = {"", "NA", "N/A", "NULL", "null", "NaN", "nan", "None"}
+    ints = {"CountryCode", "Value", "PricingStrategy", "FraudResult"}
+    out = {}
+    for upload, lines in pdf.sort_values("line_no").groupby("upload_id"):
+        rows = list(zip(lines.line_no, lines.line))
+        header = [h.strip() for h in rows[0][1].lstrip("\ufeff").split(",")]
+        for line_no, line in rows[1:]:
+            if line == "" or line.count('"') % 2 == 1:
+                continue
+            fields = next(csv.reader([line]))
+            if len(fields) != len(header):
+                continue
+            rec = {}
+            for name, text in zip(header, fields):
+                if text in missing:
+                    rec[name] = None
+                elif name in ints:
+                    try:
+                        rec[name] = int(text.strip())
+                    except ValueError:
+                        rec[name] = None
+                elif name == "Amount":
+                    try:
+                        rec[name] = float(text.strip())
+                    except ValueError:
+                        rec[name] = None
+                else:
+                    rec[name] = text
+            out[(upload, int(line_no))] = rec
+    return out
+
+
+def test_matches_csv_module_on_table(spark, tiny_dir):
+    import math
+
+    import pandas as pd
+
+    pdf = pd.read_parquet(f"{tiny_dir}/upload_lines.parquet")
+    want = _python_ingest(pdf)
+    rows, _ = parse_uploads(spark.read.parquet(f"{tiny_dir}/upload_lines.parquet"))
+    got = {(r.upload_id, r.line_no): r.asDict() for r in rows.collect()}
+    assert set(got) == set(want)
+    for key, rec in want.items():
+        for name, value in rec.items():
+            g = got[key][name]
+            if isinstance(value, float) and isinstance(g, float):
+                assert g == value or (math.isnan(g) and math.isnan(value)), (key, name)
+            else:
+                assert g == value, (key, name, g, value)
