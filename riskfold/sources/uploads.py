@@ -19,6 +19,9 @@ from riskfold.sources.transactions import TRANSACTION_SCHEMA
 # Field texts read as missing, in any column.
 MISSING_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan", "None")
 
+# Header rows (one per upload, a few hundred bytes each) broadcast at most.
+MAX_BROADCAST_HEADERS = 200_000
+
 # A comma that is outside double quotes (an even number of quotes follows it).
 _FIELD_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 _QUOTED = r'(?s)^"(.*)"$'
@@ -49,7 +52,10 @@ def _typed(text: Column, dtype: T.DataType) -> Column:
 
 
 def parse_uploads(
-    lines: DataFrame, schema: T.StructType = TRANSACTION_SCHEMA
+    lines: DataFrame,
+    schema: T.StructType = TRANSACTION_SCHEMA,
+    *,
+    max_broadcast_headers: int = MAX_BROADCAST_HEADERS,
 ) -> tuple[DataFrame, DataFrame]:
     """``(rows, quarantine)``: typed transaction rows keyed by ``upload_id,
     line_no``, and malformed lines with ``upload_id, line_no, reason``."""
@@ -59,8 +65,13 @@ def parse_uploads(
     body = lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
     quotes = F.length(F.col("line")) - F.length(F.replace(F.col("line"), F.lit('"'), F.lit("")))
     fields = F.when(quotes % 2 == 0, split_fields(F.col("line")))
-    # Headers: one row per upload, joined by key (the planner may broadcast
-    # them when small at run time).
+    # One header row per upload.  A single upload may hold a large share of
+    # all lines, so the lines should not be shuffled by upload: the headers
+    # are broadcast when their counted number is within a fixed bound, and
+    # only beyond it joined by key (adaptive execution splits skewed keys).
+    n_headers = headers.count()
+    if n_headers <= max_broadcast_headers:
+        headers = F.broadcast(headers)
     parsed = body.join(headers, "upload_id", "left").select(
         "upload_id", "line_no", "_names", fields.alias("_fields"), (quotes % 2 == 1).alias("_unclosed")
     )

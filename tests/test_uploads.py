@@ -93,3 +93,10 @@ def test_matches_csv_module_on_table(spark, tiny_dir):
                 assert g == value or (math.isnan(g) and math.isnan(value)), (key, name)
             else:
                 assert g == value, (key, name, g, value)
+
+
+def test_shuffle_join_path_gives_same_rows(spark):
+    df = spark.createDataFrame(LINES, "upload_id string, line_no long, line string")
+    a, qa = parse_uploads(df)
+    b, qb = parse_uploads(df, max_broadcast_headers=0)
+    assert sorted(a.collect()) == sorted(b.collect()) and sorted(qa.collect()) == sorted(qb.collect())
