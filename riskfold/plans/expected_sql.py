@@ -12,12 +12,12 @@ from pathlib import Path
 _HERE = Path(__file__).resolve().parent
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     text = (_HERE / f"{name}.sql").read_text()
     for other in sql_names():
         token = "{" + other + "}"
         if token in text:
-            text = text.replace(token, reference_sql(other))
+            text = text.replace(token, expected_sql(other))
     return text
 
 
@@ -25,5 +25,5 @@ def sql_names() -> list[str]:
     return sorted(p.stem for p in _HERE.glob("*.sql"))
 
 
-def all_reference_sql() -> dict[str, str]:
-    return {n: reference_sql(n) for n in sql_names()}
+def all_expected_sql() -> dict[str, str]:
+    return {n: expected_sql(n) for n in sql_names()}

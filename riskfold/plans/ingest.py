@@ -14,8 +14,8 @@ def ingest_uploads(lines: DataFrame, out_dir: str) -> DataFrame:
     and return the typed transactions as written."""
     rows, quarantine = parse_uploads(lines)
     spark = lines.sparkSession
-    rows.write.mode("overwrite").parquet(f"{out_dir}/transactions")
-    quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    rows.write.mode("errorifexists").parquet(f"{out_dir}/transactions")
+    quarantine.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
     return spark.read.parquet(f"{out_dir}/transactions")
 
 

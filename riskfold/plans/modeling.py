@@ -72,13 +72,13 @@ def feature_target_split(modeling: DataFrame, target: str = "is_high_risk") -> D
 def run_build_modeling_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the modeling table, write it as CSV, and return it as written."""
     table = build_modeling_table(transaction_log(spark, data_dir))
-    return write_and_reload(table, output_path(spark, "modeling_table"))
+    return write_and_reload(table, output_path(spark, "modeling_table"), replace=True)
 
 
 def run_customer_table_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write aggregates with mode columns as CSV and return the rows read back."""
     table = customer_table(transaction_log(spark, data_dir), rfm=False)
-    return write_and_reload(table, output_path(spark, "customer_table"))
+    return write_and_reload(table, output_path(spark, "customer_table"), replace=True)
 
 
 def run_rfm_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:

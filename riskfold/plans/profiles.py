@@ -89,7 +89,7 @@ def eda_profile_report(tx: DataFrame, out_dir: str) -> DataFrame:
     }
     spark = tx.sparkSession
     for name, frame in sections.items():
-        frame.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        frame.coalesce(1).write.mode("errorifexists").parquet(f"{out_dir}/{name}")
     index = None
     for name in sections:
         part = spark.read.parquet(f"{out_dir}/{name}").groupBy().count()

@@ -277,7 +277,7 @@ def model_roundtrip(labelled: DataFrame, model_dir: str) -> DataFrame:
         model = fit_pipeline(pre, vectors, wsum, "logistic_regression", {"C": 1.0})
     finally:
         vectors.unpersist()
-    model.write().overwrite().save(model_dir)
+    model.write().save(model_dir)
     reloaded = PipelineModel.load(model_dir)
     first = positive_probability(model, labelled, ["CustomerId"])
     second = positive_probability(reloaded, labelled, ["CustomerId"]).withColumnRenamed(
@@ -351,7 +351,7 @@ def train_and_select(
     key = "accuracy" if test_one_class else "roc_auc"
     winner = max(range(len(results)), key=lambda i: (results[i][2][key], -i))
     win_fam, win_params, win_metrics = results[winner]
-    models[win_fam].write().overwrite().save(f"{out_dir}/best_model")
+    models[win_fam].write().save(f"{out_dir}/best_model")
     summary = {
         "name": win_fam,
         "score": win_metrics[key],
@@ -359,7 +359,7 @@ def train_and_select(
         "params": {f"model__{k}": v for k, v in win_params.items()},
     }
     summary_df = spark.createDataFrame([(json.dumps(summary),)], "value string")
-    summary_df.coalesce(1).write.mode("overwrite").text(f"{out_dir}/summary.json")
+    summary_df.coalesce(1).write.mode("errorifexists").text(f"{out_dir}/summary.json")
 
     run_id = uuid.uuid4().hex
     rows = [
@@ -413,13 +413,13 @@ def train_from_transactions(
 
     out_dir = output_path(spark, "training")
     modeling = write_and_reload(
-        build_modeling_table(transaction_log(spark, data_dir)), f"{out_dir}/modeling_table"
+        build_modeling_table(transaction_log(spark, data_dir)), f"{out_dir}/modeling_table", replace=True
     )
     results = train_and_select(feature_target_split(modeling), out_dir, results_table=results_table)
     record = [(data_dir.rstrip("/"), f"{out_dir}/best_model", time.time())]
     spark.createDataFrame(record, "data_dir string, model_path string, trained_at double").coalesce(
         1
-    ).write.mode("overwrite").json(f"{out_dir}/source")
+    ).write.mode("errorifexists").json(f"{out_dir}/source")
     return results, out_dir
 
 

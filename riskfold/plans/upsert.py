@@ -142,6 +142,8 @@ def apply_unit(
     stored = _empty_stats(spark) if log.version is None else spark.read.parquet(log.version)
     merged = merge_statistics(stored, unit_stats)
     version = f"{store}/versions/v{log.next_seq:08d}"
+    # The version folder belongs to this store; a rerun after a stop
+    # replaces its own partial write.
     merged.write.mode("overwrite").parquet(version)
     # Recorded after the data is written: a stop in between re-runs the unit.
     log.record(batch_id, version)
@@ -153,6 +155,7 @@ def stage_units(tx: DataFrame, store: str) -> str:
     partitioned by ``BatchId`` so each unit later reads only its own folder."""
     path = f"{store}/staged"
     stats = batch_statistics_by_unit(tx)
+    # The staging folder belongs to this store and is rebuilt on each run.
     stats.write.mode("overwrite").partitionBy("BatchId").parquet(path)
     return path
 

@@ -20,10 +20,10 @@ def write_woe_report(
     """Write ``buckets`` (one row per feature and bucket) and ``iv`` (one row per
     feature) under ``out_dir``; return the bucket table as written."""
     report = woe_report(labelled, features, target, bins)
-    report.write.mode("overwrite").parquet(f"{out_dir}/buckets")
+    report.write.mode("errorifexists").parquet(f"{out_dir}/buckets")
     spark = labelled.sparkSession
     buckets = spark.read.parquet(f"{out_dir}/buckets")
     buckets.groupBy("feature").agg(
         F.first("feature_iv").alias("iv"), F.count(F.lit(1)).alias("n_buckets")
-    ).write.mode("overwrite").parquet(f"{out_dir}/iv")
+    ).write.mode("errorifexists").parquet(f"{out_dir}/iv")
     return buckets
