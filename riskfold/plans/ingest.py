@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskfold.plans.tables import upload_lines
 from riskfold.session import output_path
@@ -21,3 +22,35 @@ def ingest_uploads(lines: DataFrame, out_dir: str) -> DataFrame:
 
 def run_ingest_csv_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_uploads(upload_lines(spark, data_dir), output_path(spark, "uploads"))
+
+
+def upload_quality(lines: DataFrame) -> DataFrame:
+    """Per upload: lines, loaded rows, skipped empty lines and quarantined
+    lines by reason, so merchants with malformed files can be followed up."""
+    rows, quarantine = parse_uploads(lines)
+    per_line = lines.groupBy("upload_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if((F.col("line_no") > 1) & (F.col("line") == "")).alias("empty_lines"),
+    )
+    loaded = rows.groupBy("upload_id").agg(F.count(F.lit(1)).alias("loaded"))
+    bad = quarantine.groupBy("upload_id").agg(
+        F.count(F.lit(1)).alias("quarantined"),
+        F.count_if(F.col("reason") == "unclosed quote").alias("unclosed_quote"),
+        F.count_if(F.col("reason") == "field count differs from header").alias("field_count_mismatch"),
+        F.count_if(F.col("reason") == "upload has no header line").alias("no_header"),
+    )
+    return per_line.join(loaded, "upload_id", "left").join(bad, "upload_id", "left").select(
+        "upload_id",
+        "lines",
+        F.coalesce("loaded", F.lit(0)).alias("loaded"),
+        "empty_lines",
+        F.coalesce("quarantined", F.lit(0)).alias("quarantined"),
+        F.coalesce("unclosed_quote", F.lit(0)).alias("unclosed_quote"),
+        F.coalesce("field_count_mismatch", F.lit(0)).alias("field_count_mismatch"),
+        F.coalesce("no_header", F.lit(0)).alias("no_header"),
+    )
+
+
+def run_upload_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loaded and quarantined line counts of every upload."""
+    return upload_quality(upload_lines(spark, data_dir))

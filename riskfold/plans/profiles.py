@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskfold.functions.columns import profiled_categorical_columns, profiled_numeric_columns
@@ -88,8 +90,16 @@ def eda_profile_report(tx: DataFrame, out_dir: str) -> DataFrame:
         "rfm_histograms": prof.histograms(customers, list(RFM_MEASURES), key="measure"),
     }
     spark = tx.sparkSession
-    for name, frame in sections.items():
+
+    def write(item):
+        name, frame = item
+        # Every section is a small summary table: one file each.
         frame.coalesce(1).write.mode("errorifexists").parquet(f"{out_dir}/{name}")
+
+    # Sections are independent jobs; submitting them together lets Spark
+    # share the cluster between them.
+    with ThreadPoolExecutor(max_workers=len(sections)) as pool:
+        list(pool.map(write, sections.items()))
     index = None
     for name in sections:
         part = spark.read.parquet(f"{out_dir}/{name}").groupBy().count()

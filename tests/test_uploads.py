@@ -100,3 +100,15 @@ def test_shuffle_join_path_gives_same_rows(spark):
     a, qa = parse_uploads(df)
     b, qb = parse_uploads(df, max_broadcast_headers=0)
     assert sorted(a.collect()) == sorted(b.collect()) and sorted(qa.collect()) == sorted(qb.collect())
+
+
+def test_quality_report_accounts_for_every_line(spark):
+    from riskfold.plans.ingest import upload_quality
+
+    df = spark.createDataFrame(LINES, "upload_id string, line_no long, line string")
+    got = {r.upload_id: r for r in upload_quality(df).collect()}
+    u1 = got["U1"]
+    assert (u1.lines, u1.loaded, u1.empty_lines, u1.quarantined) == (8, 3, 1, 3)
+    assert (u1.unclosed_quote, u1.field_count_mismatch) == (1, 2)
+    assert u1.lines == 1 + u1.loaded + u1.empty_lines + u1.quarantined
+    assert (got["U2"].lines, got["U2"].loaded) == (2, 1)
