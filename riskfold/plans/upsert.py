@@ -3,11 +3,17 @@
 The stored table keeps mergeable statistics per customer -- counts, sums and
 the sum of squared deviations of Amount (combined with Chan's parallel
 formula), counts and sums of Value, and the transaction count -- so a batch
-merges without re-reading history.  Each merge writes a new version of the
-table (copy-on-write, keyed by ``CustomerId``) and then records the applied
-``BatchId`` with the version's path in an append-only log; a unit already
-in the log is skipped, so reruns after a stop change nothing.  Units are
-applied in ``BatchId`` order.
+merges without re-reading history.  A commit merges the pending units (one
+``BatchId`` each, taken in ``BatchId`` order) into a new version of the
+table, keyed by ``CustomerId``: new customers are inserted, existing ones
+updated, others copied unchanged.  Only after the version is written are
+the units recorded, with the version's path, in an append-only log; a unit
+already in the log is skipped, so reruns after a stop change nothing.
+
+Each commit rewrites the stored table once, so pending units are grouped
+into one commit (``units_per_commit`` bounds the group): replaying a backlog
+of deliveries costs one rewrite, not one per delivery.  The merged
+statistics do not depend on how units are grouped (up to rounding).
 """
 
 from __future__ import annotations
@@ -122,69 +128,69 @@ class UnitLog:
         self.spark, self.store = spark, store
         self.applied, self.next_seq, self.version = _log_state(spark, store)
 
-    def record(self, batch_id: str, version: str) -> None:
-        row = [(self.next_seq, batch_id, version)]
-        self.spark.createDataFrame(row, "seq long, BatchId string, version string").write.mode(
+    def record(self, batch_ids: list[str], version: str) -> None:
+        seq = self.next_seq
+        rows = [(seq, bid, version) for bid in batch_ids]
+        self.spark.createDataFrame(rows, "seq long, BatchId string, version string").write.mode(
             "append"
         ).parquet(f"{self.store}/applied")
-        self.applied.add(batch_id)
-        self.next_seq += 1
+        self.applied.update(batch_ids)
+        self.next_seq = seq + 1
         self.version = version
 
 
-def apply_unit(
-    spark: SparkSession, store: str, batch_id: str, unit_stats: DataFrame, log: UnitLog | None = None
-) -> bool:
-    """Merge one unit's statistics into the store; False when already applied."""
+def apply_units(
+    spark: SparkSession,
+    store: str,
+    batch_ids: list[str],
+    rows: DataFrame,
+    log: UnitLog | None = None,
+) -> list[str]:
+    """Merge the not-yet-applied units among ``batch_ids`` into the store in
+    one commit.  ``rows`` holds (at least) those units' transactions.
+
+    The units' statistics come straight from their rows (Spark's stable
+    variance), and merge into the stored ones with Chan's pairwise formula.
+    Returns the ids applied.
+    """
     log = log or UnitLog(spark, store)
-    if batch_id in log.applied:
-        return False
+    pending = [b for b in batch_ids if b not in log.applied]
+    if not pending:
+        return []
     stored = _empty_stats(spark) if log.version is None else spark.read.parquet(log.version)
-    merged = merge_statistics(stored, unit_stats)
+    incoming = batch_statistics(rows.where(F.col("BatchId").isin(pending)))
+    merged = merge_statistics(stored, incoming)
     version = f"{store}/versions/v{log.next_seq:08d}"
     # The version folder belongs to this store; a rerun after a stop
     # replaces its own partial write.
     merged.write.mode("overwrite").parquet(version)
-    # Recorded after the data is written: a stop in between re-runs the unit.
-    log.record(batch_id, version)
-    return True
+    # Recorded after the data is written: a stop in between re-runs the units.
+    log.record(pending, version)
+    return pending
 
 
-def stage_units(tx: DataFrame, store: str) -> str:
-    """Per-(BatchId, customer) statistics of all units in one pass, written
-    partitioned by ``BatchId`` so each unit later reads only its own folder."""
-    path = f"{store}/staged"
-    stats = batch_statistics_by_unit(tx)
-    # The staging folder belongs to this store and is rebuilt on each run.
-    stats.write.mode("overwrite").partitionBy("BatchId").parquet(path)
-    return path
-
+def apply_unit(
+    spark: SparkSession, store: str, batch_id: str, rows: DataFrame, log: UnitLog | None = None
+) -> bool:
+    """Merge one unit into the store; False when it was already applied."""
+    return bool(apply_units(spark, store, [batch_id], rows, log))
 
-def batch_statistics_by_unit(tx: DataFrame) -> DataFrame:
-    amount = clean_amount(tx)
-    value = clean_amount(tx, "Value")
-    src = count_source(tx)
-    counted = amount if src == "Amount" else F.col(src)
-    return tx.where(F.col("CustomerId").isNotNull()).groupBy("BatchId", "CustomerId").agg(
-        F.count(amount).alias("n_amount"),
-        F.coalesce(F.sum(amount), F.lit(0.0)).alias("sum_amount"),
-        F.coalesce(F.var_pop(amount) * F.count(amount), F.lit(0.0)).alias("m2_amount"),
-        F.count(value).alias("n_value"),
-        F.coalesce(F.sum(value), F.lit(0)).cast("bigint").alias("sum_value"),
-        F.count(counted).alias("n_tx"),
-    )
 
+def upsert_batches(tx: DataFrame, store: str, *, units_per_commit: int | None = None) -> DataFrame:
+    """Apply every ``BatchId`` unit of ``tx`` in order; return the stored aggregates.
 
-def upsert_batches(tx: DataFrame, store: str) -> DataFrame:
-    """Apply every ``BatchId`` unit of ``tx`` in order; return the stored aggregates."""
+    Pending units are committed in groups of ``units_per_commit`` (all at
+    once when None).
+    """
     spark = tx.sparkSession
-    staged = spark.read.parquet(stage_units(tx, store))  # listed once
     batch_ids = sorted(
-        r[0] for r in staged.select("BatchId").distinct().collect()
+        r[0] for r in tx.select("BatchId").distinct().collect()
     )  # one row per delivery batch
     log = UnitLog(spark, store)
-    for bid in batch_ids:
-        apply_unit(spark, store, bid, staged.where(F.col("BatchId") == bid).drop("BatchId"), log)
+    pending = [b for b in batch_ids if b not in log.applied]
+    size = units_per_commit or max(1, len(pending))
+    for start in range(0, len(pending), size):
+        apply_units(spark, store, pending[start : start + size], tx, log)
     stats = _empty_stats(spark) if log.version is None else spark.read.parquet(log.version)
     return aggregates_view(stats)
 

@@ -4,15 +4,16 @@ import pytest
 
 from fixtures import by_key
 from riskfold.operators.customers import customer_aggregates
-from riskfold.plans.upsert import aggregates_view, apply_unit, batch_statistics, current_version, upsert_batches
+from riskfold.plans.upsert import aggregates_view, apply_unit, current_version, upsert_batches
 
 
-def test_upsert_equals_full_aggregation_and_reruns_are_noops(spark, tiny_dir):
+@pytest.mark.parametrize("per_commit", [None, 1, 2])
+def test_upsert_equals_full_aggregation_and_reruns_are_noops(spark, tiny_dir, per_commit):
     tx = spark.read.parquet(f"{tiny_dir}/transaction_log.parquet")
     store = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/store"
-    got = by_key(upsert_batches(tx, store))
+    got = by_key(upsert_batches(tx, store, units_per_commit=per_commit))
     first_batch = tx.select("BatchId").orderBy("BatchId").first()[0]
-    assert apply_unit(spark, store, first_batch, batch_statistics(tx.where(tx.BatchId == first_batch))) is False
+    assert apply_unit(spark, store, first_batch, tx) is False
     again = by_key(aggregates_view(spark.read.parquet(current_version(spark, store))))
     want = by_key(customer_aggregates(tx))
     assert set(got) == set(want) == set(again)
@@ -23,3 +24,18 @@ def test_upsert_equals_full_aggregation_and_reruns_are_noops(spark, tiny_dir):
             else:
                 assert got[k][col] == v, (k, col)
         assert again[k] == got[k]
+
+
+def test_resumed_store_skips_applied_units(spark, tiny_dir):
+    from pyspark.sql import functions as F
+
+    tx = spark.read.parquet(f"{tiny_dir}/transaction_log.parquet")
+    store = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/store"
+    first = sorted(r[0] for r in tx.select("BatchId").distinct().collect())[:1]
+    upsert_batches(tx.where(F.col("BatchId").isin(first)), store)
+    # A later run over all deliveries applies only the rest.
+    got = by_key(upsert_batches(tx, store))
+    want = by_key(customer_aggregates(tx))
+    for k, w in want.items():
+        assert got[k]["transaction_count"] == w["transaction_count"]
+        assert got[k]["std_amount"] == pytest.approx(w["std_amount"], rel=1e-9, abs=1e-6)
