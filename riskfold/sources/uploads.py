@@ -59,12 +59,21 @@ def parse_uploads(
 ) -> tuple[DataFrame, DataFrame]:
     """``(rows, quarantine)``: typed transaction rows keyed by ``upload_id,
     line_no``, and malformed lines with ``upload_id, line_no, reason``."""
+    names = header_names(F.col("line"))
+    # Where each schema column sits in the upload's header (0 when absent):
+    # worked out once per upload rather than once per line.
     headers = lines.where(F.col("line_no") == 1).select(
-        "upload_id", header_names(F.col("line")).alias("_names")
+        "upload_id",
+        F.size(names).alias("_n_fields"),
+        *[F.array_position(names, f.name).cast("int").alias(f"_pos_{i}") for i, f in enumerate(schema.fields)],
     )
     body = lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
     quotes = F.length(F.col("line")) - F.length(F.replace(F.col("line"), F.lit('"'), F.lit("")))
-    fields = F.when(quotes % 2 == 0, split_fields(F.col("line")))
+    # Most lines hold no quote: a plain split (compiled) serves them, and only
+    # quoted lines take the quote-aware split.
+    fields = F.when(quotes == 0, F.split(F.col("line"), ",", -1)).when(
+        quotes % 2 == 0, split_fields(F.col("line"))
+    )
     # One header row per upload.  A single upload may hold a large share of
     # all lines, so the lines should not be shuffled by upload: the headers
     # are broadcast when their counted number is within a fixed bound, and
@@ -72,20 +81,26 @@ def parse_uploads(
     n_headers = headers.count()
     if n_headers <= max_broadcast_headers:
         headers = F.broadcast(headers)
+    pos_cols = [f"_pos_{i}" for i in range(len(schema.fields))]
     parsed = body.join(headers, "upload_id", "left").select(
-        "upload_id", "line_no", "_names", fields.alias("_fields"), (quotes % 2 == 1).alias("_unclosed")
+        "upload_id",
+        "line_no",
+        "_n_fields",
+        *pos_cols,
+        fields.alias("_fields"),
+        (quotes % 2 == 1).alias("_unclosed"),
     )
     reason = (
-        F.when(F.col("_names").isNull(), F.lit("upload has no header line"))
+        F.when(F.col("_n_fields").isNull(), F.lit("upload has no header line"))
         .when(F.col("_unclosed"), F.lit("unclosed quote"))
-        .when(F.size("_fields") != F.size("_names"), F.lit("field count differs from header"))
+        .when(F.size("_fields") != F.col("_n_fields"), F.lit("field count differs from header"))
     )
     checked = parsed.withColumn("reason", reason)
     quarantine = checked.where(F.col("reason").isNotNull()).select("upload_id", "line_no", "reason")
     good = checked.where(F.col("reason").isNull())
     cols = []
-    for f in schema.fields:
-        pos = F.array_position(F.col("_names"), f.name).cast("int")
+    for i, f in enumerate(schema.fields):
+        pos = F.col(f"_pos_{i}")
         text = F.when(pos > 0, F.try_element_at(F.col("_fields"), pos))
         cols.append(_typed(text, f.dataType).alias(f.name))
     rows = good.select("upload_id", "line_no", *cols)
