@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskfold.functions.columns import column_type_split
 from riskfold.operators import customers as cust
@@ -80,7 +79,3 @@ def run_join_customer_modes(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unlabelled modeling features of every customer (one aggregation)."""
     return cust.customer_features(transaction_log(spark, data_dir))
-
-
-def event_time_bounds(df: DataFrame) -> DataFrame:
-    return with_event_time(df).agg(F.min("event_time"), F.max("event_time"))
