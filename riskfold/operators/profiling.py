@@ -283,7 +283,9 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     NULL (never an error or NaN) for fewer than two rows or a constant column.
     All pairs come out of one aggregate pass.
     """
-    vals = {c: _as_double(df, c) for c in cols}
+    # Clean each column once (NaN -> NULL, as double) below the single aggregate.
+    clean = df.select(*[_as_double(df, c).alias(f"_v{i}") for i, c in enumerate(cols)])
+    vals = {c: F.col(f"_v{i}") for i, c in enumerate(cols)}
     aggs = []
     pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
     for i, j in pairs:
@@ -295,7 +297,7 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
             F.regr_sxx(a, b).alias(f"sxx_{i}_{j}"),
             F.regr_syy(a, b).alias(f"syy_{i}_{j}"),
         ]
-    wide = df.agg(*aggs)
+    wide = clean.agg(*aggs)
     cells = []
     for i, j in pairs:
         n, sxy, sxx, syy = (F.col(f"{p}_{i}_{j}") for p in ("n", "sxy", "sxx", "syy"))
