@@ -86,3 +86,42 @@ def run_rfm_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     from riskfold.operators.customers import rfm
 
     return rfm_kmeans(rfm(transaction_log(spark, data_dir)))
+
+
+def fraud_by_segment(tx: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Confirmed fraud per risk segment: does the proxy label track real fraud?
+
+    ``labelled`` has one row per customer with ``risk_cluster`` and
+    ``is_high_risk``.  Per segment: customers, transactions (non-null id),
+    transactions flagged ``FraudResult = 1`` and their share.
+    """
+    per_customer = (
+        tx.where(F.col("CustomerId").isNotNull())
+        .groupBy("CustomerId")
+        .agg(
+            F.count("TransactionId").alias("_tx"),
+            F.count_if(F.col("FraudResult") == 1).alias("_fraud"),
+        )
+    )
+    joined = labelled.select("CustomerId", "risk_cluster", "is_high_risk").join(
+        per_customer, "CustomerId", "left"
+    )
+    return (
+        joined.groupBy("risk_cluster", "is_high_risk")
+        .agg(
+            F.count(F.lit(1)).alias("customers"),
+            F.coalesce(F.sum("_tx"), F.lit(0)).cast("bigint").alias("transactions"),
+            F.coalesce(F.sum("_fraud"), F.lit(0)).cast("bigint").alias("fraud_transactions"),
+        )
+        .withColumn(
+            "fraud_rate",
+            F.when(F.col("transactions") > 0, F.col("fraud_transactions") / F.col("transactions")),
+        )
+        .orderBy("risk_cluster")
+    )
+
+
+def run_fraud_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud share of each k-means risk segment of the modeling table."""
+    tx = transaction_log(spark, data_dir)
+    return fraud_by_segment(tx, build_modeling_table(tx))

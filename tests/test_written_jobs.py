@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 from riskfold.plans import customers, modeling, profiles
 
 
@@ -20,3 +22,17 @@ def test_profile_report_sections_match_the_profiles(spark, tiny_dir, tmp_path):
     assert sorted(missing) == sorted(profiles.run_missing_report(spark, tiny_dir).collect())
     assert index["histograms"].rows == 5 * 50 and index["rfm_histograms"].rows == 3 * 50
     assert index["correlations"].rows == 25
+
+
+def test_fraud_by_segment_accounts_for_every_customer(spark):
+    from fixtures import basic
+
+    tx = basic(spark).withColumn("FraudResult", (F.col("TransactionId").isin("T2", "T5")).cast("long"))
+    labelled = spark.createDataFrame(
+        [("C1", 1, 0), ("C2", 1, 0), ("C3", 0, 1), ("C4", 2, 0)],
+        "CustomerId string, risk_cluster int, is_high_risk int",
+    )
+    rows = {r.risk_cluster: r for r in modeling.fraud_by_segment(tx, labelled).collect()}
+    assert (rows[0].customers, rows[0].transactions, rows[0].fraud_transactions, rows[0].fraud_rate) == (1, 1, 1, 1.0)
+    assert (rows[1].customers, rows[1].transactions, rows[1].fraud_transactions) == (2, 4, 1)
+    assert rows[1].fraud_rate == 0.25 and rows[2].fraud_transactions == 0 and rows[0].is_high_risk == 1
