@@ -19,6 +19,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskfold.session import cut_lineage
 from riskfold.sources.transactions import (
     MODE_COLUMNS,
     REQUIRED_COLUMNS,
@@ -135,9 +136,15 @@ def customer_table(
         out_cols += list(AGGREGATE_COLUMNS)
     if rfm:
         if snapshot is None:
-            # Global latest time over all rows: a partial max per task, one row out.
-            snap = default_snapshot(work)
-            grouped = grouped.crossJoin(F.broadcast(snap))
+            # The latest time over all rows is the max of the per-customer
+            # latest times (the NULL-customer group included).  The grouped
+            # table (one row per customer) is saved once so the raw time text
+            # is parsed in a single pass, not again for the snapshot.
+            grouped = cut_lineage(grouped)
+            snap = grouped.agg(
+                (F.max("_last_time") + F.expr("INTERVAL 24 HOURS")).alias("_snapshot")
+            )
+            grouped = grouped.crossJoin(F.broadcast(snap))  # one row
             snap_col = F.col("_snapshot")
         else:
             snap_col = snapshot_literal(snapshot)

@@ -88,8 +88,11 @@ def test_modes_ties_go_to_smallest_and_types_kept(spark):
 
 
 def test_modeling_columns_come_from_one_aggregation(spark):
-    plan = cust.customer_table(basic(spark))._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange hashpartitioning") == 1
+    fixed = cust.customer_table(basic(spark), snapshot="2024-01-05T00:00:00")
+    assert fixed._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    # With the default snapshot the grouped table is saved once and read back.
+    default = cust.customer_table(basic(spark))
+    assert default._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") <= 1
 
 
 def test_zero_fill_and_join(spark):
