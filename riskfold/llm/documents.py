@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskfold.session import output_path
+
 #: The white space that separates words: the blank and the controls U+0009 to U+000D.
 BLANKS = " \t\n\x0b\x0c\r"
 
@@ -14,9 +16,20 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
-def without_blanks(text: Column) -> Column:
-    """``text`` with every white-space character removed; null counts as empty."""
+def without_blanks(text: Column, keep: str = "") -> Column:
+    """``text`` without white space other than ``keep``; null counts as empty."""
     out = F.coalesce(text, F.lit(""))
-    for blank in BLANKS:
+    for blank in BLANKS.replace(keep, "") if keep else BLANKS:
         out = F.replace(out, F.lit(blank), F.lit(""))
     return out
+
+
+def saved(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once to the shared folder and read from there.
+
+    What uses it several times then neither computes it again nor depends on
+    the executors that did.
+    """
+    path = output_path(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskfold.llm.documents import read_documents, without_blanks
+from riskfold.llm.documents import read_documents, saved, without_blanks
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
@@ -65,7 +65,7 @@ def text_measures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         F.regexp_extract_all(text, F.lit(f"({WORD})"), F.lit(1)).alias("words"),
         F.length(without_blanks(text)).cast("long").alias("word_chars"),
         F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
-        F.filter(F.split(text, "\n"), lambda line: F.length(without_blanks(line)) > 0).alias("lines"),
+        F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
     )
     rows = rows.withColumn("windows", _sorted_windows(F.col("words")))
     return rows.select(
@@ -88,10 +88,8 @@ def document_lines(
     the smallest line hash of the document, which near copies mostly share.
     """
     lines = F.transform(
-        F.split(F.lower(F.col(text_col)), "\n"),
-        lambda line: F.struct(
-            F.xxhash64(without_blanks(line)).alias("line"), F.length(without_blanks(line)).alias("chars")
-        ),
+        F.split(F.lower(without_blanks(F.col(text_col), keep="\n")), "\n"),
+        lambda line: F.struct(F.xxhash64(line).alias("line"), F.length(line).alias("chars")),
     )
     rows = docs.select(
         F.col(id_col).alias("doc_id"),
@@ -134,7 +132,7 @@ def quality_rules(
     A null or blank text fails; the null host is a host of its own.  Repeated
     rows get equal verdicts.  An empty table gives an empty result.
     """
-    lines = document_lines(docs, id_col, text_col, host_col)
+    lines = saved(document_lines(docs, id_col, text_col, host_col), "document_lines")
     frequent = frequent_lines(lines).select(
         F.col("host").alias("f_host"), F.col("line").alias("f_line"), F.lit(True).alias("frequent")
     )
