@@ -14,7 +14,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskfold.llm.documents import read_documents, without_blanks
+from riskfold.llm.documents import read_documents, saved, without_blanks
 from riskfold.session import cut_lineage
 
 SALTS = 32
@@ -42,22 +42,20 @@ def _id_of(standing: Column) -> Column:
     return F.when(low_id > 0, (F.lit(_LAST_ID) - low_id).cast("long"))
 
 
-def _salted(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """doc_id, standing, content, digest and salt of every row."""
-    rows = docs.select(
-        F.col(id_col).cast("long").alias("doc_id"),
-        _standing(F.col(text_col), F.col(id_col)).alias("standing"),
-        without_blanks(F.col(text_col)).alias("content"),
-    )
-    return rows.withColumn("digest", F.sha2("content", 256))
+def _digest(text: Column) -> Column:
+    return F.sha2(without_blanks(text), 256)
 
 
-def _hot_digests(docs: DataFrame, text_col: str) -> DataFrame:
+def _hot_digests(digests: DataFrame) -> DataFrame:
     """Digests with at least ``HOT_SHARE`` of the rows (at most 1 / HOT_SHARE of them)."""
-    digests = docs.select(F.sha2(without_blanks(F.col(text_col)), 256).alias("digest"))
     sizes = digests.groupBy("digest").agg(F.count("*").alias("n"))
-    least = max(2, int(docs.count() * HOT_SHARE))
-    return cut_lineage(sizes.where(F.col("n") >= least).select("digest", F.lit(True).alias("hot")))
+    least = max(2, int(digests.count() * HOT_SHARE))
+    return F.broadcast(cut_lineage(sizes.where(F.col("n") >= least).select("digest", F.lit(True).alias("hot"))))
+
+
+def _with_salt(rows: DataFrame, hot: DataFrame) -> DataFrame:
+    salt = F.when(F.col("hot"), F.pmod(F.xxhash64("doc_id"), F.lit(SALTS))).otherwise(0)
+    return rows.join(hot, "digest", "left").withColumn("salt", salt.cast("int"))
 
 
 def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -71,36 +69,36 @@ def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     document: they all count in group_size and share its verdict.  Other
     columns are ignored; an empty table gives an empty result.
     """
-    hot = F.broadcast(_hot_digests(docs, text_col))
-    rows = (
-        _salted(docs, id_col, text_col)
-        .join(hot, "digest", "left")
-        .withColumn("salt", F.when(F.col("hot"), F.pmod(F.xxhash64("doc_id"), F.lit(SALTS))).otherwise(0).cast("int"))
-    )
-    by_salt = rows.groupBy("digest", "salt", "hot", "content").agg(
-        F.max("standing").alias("standing"), F.count("*").alias("n")
+    doc_id = F.col(id_col).cast("long").alias("doc_id")
+    digests = saved(docs.select(doc_id, _digest(F.col(text_col)).alias("digest")), "text_digests")
+    hot = _hot_digests(digests)
+    contents = docs.select(
+        doc_id,
+        _standing(F.col(text_col), F.col(id_col)).alias("standing"),
+        without_blanks(F.col(text_col)).alias("content"),
+    ).withColumn("digest", F.sha2("content", 256))
+    by_salt = (
+        _with_salt(contents, hot)
+        .groupBy("digest", "salt", "hot", "content")
+        .agg(F.max("standing").alias("standing"), F.count("*").alias("n"))
     )
-    plain = by_salt.where(F.col("hot").isNull()).select("digest", "salt", "standing", "n")
-    merged = (
-        by_salt.where(F.col("hot"))
-        .groupBy("digest", "content")
-        .agg(
-            F.max("standing").alias("standing"),
-            F.sum("n").alias("n"),
-            F.sum(F.expr("shiftleft(1L, salt)")).alias("salts"),
-        )
-        .select(
-            "digest",
-            F.explode(F.expr(f"filter(sequence(0, {SALTS - 1}), s -> getbit(salts, s) = 1)")).alias("salt"),
-            "standing",
-            "n",
-        )
+    # Groups without salt are whole: their standing tells them apart from here on, and
+    # only the contents of salted ones travel again.
+    merged = by_salt.groupBy(
+        "digest", F.when(F.col("hot"), F.col("content")), F.when(F.col("hot").isNull(), F.col("standing"))
+    ).agg(
+        F.max("standing").alias("standing"),
+        F.sum("n").alias("group_size"),
+        F.sum(F.expr("shiftleft(1L, salt)")).alias("salts"),
     )
-    groups = plain.unionByName(merged).select(
-        "digest", "salt", _id_of(F.col("standing")).alias("keep_id"), F.col("n").alias("group_size")
+    groups = merged.select(
+        "digest",
+        F.explode(F.expr(f"filter(sequence(0, {SALTS - 1}), s -> getbit(salts, s) = 1)")).alias("salt"),
+        _id_of(F.col("standing")).alias("keep_id"),
+        "group_size",
     )
     return (
-        rows.select("doc_id", "digest", "salt")
+        _with_salt(digests, hot)
         .join(groups, ["digest", "salt"])
         .select(
             "doc_id",
@@ -126,7 +124,7 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     rows = docs.select(
         F.struct("*").alias("_row"),
         F.col(id_col).cast("long").alias("_keep_id"),
-        F.sha2(without_blanks(F.col(text_col)), 256).alias("_keep_sha"),
+        _digest(F.col(text_col)).alias("_keep_sha"),
     )
     same = F.col("r._keep_id").eqNullSafe(F.col("k._keep_id")) & (F.col("r._keep_sha") == F.col("k._keep_sha"))
     kept = rows.alias("r").join(keep.alias("k"), same, "left_semi")
