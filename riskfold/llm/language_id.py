@@ -77,7 +77,8 @@ def learn_languages(labelled: DataFrame, documents_per_language: int = DOCUMENTS
     rows = labelled.select("doc_id", "text", F.col("lang").cast("string").alias("lang")).dropna(subset=["text", "lang"])
     sizes = rows.groupBy("lang").agg(F.count("*").alias("documents"))
     part = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
-    sample = rows.join(sizes, "lang").where(part * F.col("documents") < documents_per_language)
+    # One row per language: the model itself holds far more for each of them.
+    sample = rows.join(F.broadcast(sizes), "lang").where(part * F.col("documents") < documents_per_language)
     counts = (
         sample.select("lang", "text")
         .mapInPandas(_count_tokens, "lang string, size int, token string, n long")

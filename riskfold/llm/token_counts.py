@@ -30,7 +30,7 @@ TOKEN_LIMIT = 512
 #: Pre-tokens with at least this share of all are frequent: at most 1 / FREQUENT.
 FREQUENT = 1 / 20_000
 #: Pre-tokens that a worker remembers, and the longest that it remembers.
-CACHED, LONGEST_CACHED = 400_000, 48
+CACHED, LONGEST_CACHED = 1_000_000, 48
 
 #: The split pattern of byte-level BPE tokenizers.
 PRE_TOKEN = regex.compile(
