@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskfold.llm.documents import saved
@@ -46,3 +48,23 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _state(edges: DataFrame) -> tuple:
     mark = F.xxhash64("high", "low")
     return tuple(edges.agg(F.count("*"), F.bit_xor(mark), F.sum(F.shiftright(mark, 20))).first())
+
+
+def unconnected_pairs(
+    members: DataFrame, components: DataFrame, may_link: Callable[[str, str], Column] | None = None
+) -> DataFrame:
+    """Pairs of ids that share a key and lie in different components: a, b.
+
+    ``members`` has key, node and whatever ``may_link`` compares, given the
+    column prefixes of both sides.  Keys whose ids are all connected give no
+    pairs, so a large group that is already one component costs nothing.
+    """
+    placed = members.join(components, F.col("node") == F.col("id"), "left")
+    placed = placed.withColumn("component", F.coalesce("component", "node")).drop("id")
+    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    placed = saved(placed.join(mixed.where("low != high").select("key"), "key"), "unconnected")
+    rest = [c for c in placed.columns if c != "key"]
+    one, other = (placed.select("key", *[F.col(c).alias(side + c) for c in rest]) for side in ("a_", "b_"))
+    apart = (F.col("a_node") < F.col("b_node")) & (F.col("a_component") != F.col("b_component"))
+    pairs = one.join(other, "key").where(apart & (may_link("a_", "b_") if may_link else F.lit(True)))
+    return pairs.select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct()

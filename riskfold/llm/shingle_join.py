@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from riskfold.llm.components import connected_components
+from riskfold.llm.components import connected_components, unconnected_pairs
 from riskfold.llm.documents import read_documents, saved
 
 SHINGLE_WORDS = 5
@@ -144,7 +144,8 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     so sets whose counts differ too much can't share enough.
     """
     for end in "ab":
-        pairs = pairs.join(nodes.select(*[F.col(c).alias(f"{end}_{c}") for c in ("node", "n", "spread")]), F.col(end) == F.col(f"{end}_node"))
+        side = nodes.select(*[F.col(c).alias(f"{end}_{c}") for c in ("node", "n", "spread")])
+        pairs = pairs.join(side, F.col(end) == F.col(f"{end}_node"))
     apart = F.aggregate(
         F.zip_with("a_spread", "b_spread", lambda x, y: F.abs(x - y)), F.lit(0), lambda total, x: total + x
     )
@@ -204,7 +205,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         "tried_pairs",
     )
     links = saved(_verified(tried, nodes, docs), "linked_pairs")
-    rest = _unconnected(shared, connected_components(links)).join(tried, ["a", "b"], "left_anti")
+    members = shared.select(F.col("shingle").alias("key"), "node", "n", "at")
+    rest = unconnected_pairs(members, connected_components(links), _may_link).join(tried, ["a", "b"], "left_anti")
     components = connected_components(links.union(_verified(rest, nodes, docs)))
     member = described.select("doc_id", "key", F.col("n").cast("long").alias("n_shingles")).join(sets, "key", "left")
     return member.join(components, F.col("node") == F.col("id"), "left").select(
@@ -214,22 +216,6 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
 
 
-def _unconnected(shared: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs that share a prefix shingle, may link and are not connected yet."""
-    placed = shared.select("shingle", "node", "n", "at").join(components, F.col("node") == F.col("id"), "left")
-    placed = placed.select("shingle", "node", "n", "at", F.coalesce("component", "node").alias("component"))
-    mixed = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    placed = saved(placed.join(mixed.where("low != high").select("shingle"), "shingle"), "unconnected")
-    one, other = (placed.select("shingle", *[F.col(c).alias(f"{p}_{c}") for c in ("node", "n", "at", "component")]) for p in "ab")
-    return (
-        one.join(other, "shingle")
-        .where((F.col("a_node") < F.col("b_node")) & (F.col("a_component") != F.col("b_component")))
-        .where(_may_link("a_", "b_"))
-        .select(F.col("a_node").alias("a"), F.col("b_node").alias("b"))
-        .distinct()
-    )
-
-
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """``docs`` with the smallest doc_id of each similarity group, columns unchanged.
 
