@@ -30,28 +30,14 @@ BANDS = 80
 MIN_CONTAINMENT = 0.8
 #: Shingles handled at once, which bounds memory for very long texts.
 CHUNK = 40_000
-CACHED_WORDS = 300_000
 
 WORD = re.compile(r"[^\W_]+")
 
 
-class WordHashes(dict):
-    """64-bit hash of each word, remembered up to a bound."""
-
-    def __missing__(self, word: str) -> int:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        self[word] = value = xxhash.xxh3_64_intdigest(word.encode("utf-8", "surrogatepass"))
-        return value
-
-
-_HASHES = WordHashes()
-
-
 def shingles(text: str) -> np.ndarray:
     """Hash of the three words at every place of a text, in lower case without marks."""
     words = WORD.findall(text.lower())
-    hashes = np.fromiter(map(_HASHES.__getitem__, words), np.uint64, len(words))
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
     count = max(len(words) - SHINGLE_WORDS + 1, 0)
     mixed = np.zeros(count, np.uint64)
     for i in range(SHINGLE_WORDS):

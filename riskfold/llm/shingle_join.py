@@ -9,7 +9,6 @@ once on their whole texts.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -31,31 +30,15 @@ SIMILAR_PERCENT = 75
 BUCKETS = 1 << 18
 #: Parts of the hash range whose shingle counts are compared before verification.
 PARTS = 32
-CACHED_WORDS = 300_000
-
-WORD = re.compile(r"[^\x20\x09-\x0D]+")
-LOWER = {code: code + 32 for code in range(ord("A"), ord("Z") + 1)}
-
-
-class WordHashes(dict):
-    """64-bit hash of each word, remembered up to a bound."""
-
-    def __missing__(self, word: str) -> int:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        self[word] = value = xxhash.xxh3_64_intdigest(word.encode("utf-8", "surrogatepass"))
-        return value
-
-
-_HASHES = WordHashes()
 
 
 def shingles(text: str | None) -> np.ndarray:
     """Sorted distinct hashes of a text's shingles; of all its words if it has fewer."""
-    words = WORD.findall((text or "").translate(LOWER))
+    # Bytes know no other letters than A-Z and no other white space than U+0009 to U+000D and the blank.
+    words = (text or "").encode().lower().split()
     if not words:
         return np.empty(0, np.uint64)
-    hashes = np.fromiter(map(_HASHES.__getitem__, words), np.uint64, len(words))
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
     size = min(SHINGLE_WORDS, len(words))
     mixed = np.full(len(words) - size + 1, size, np.uint64)
     for i in range(size):
@@ -67,8 +50,9 @@ def shingles(text: str | None) -> np.ndarray:
 def _count_buckets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     total = np.zeros(BUCKETS, np.int64)
     for batch in batches:
-        for text in batch["text"]:
-            np.add.at(total, (shingles(text) % np.uint64(BUCKETS)).astype(np.int64), 1)
+        for texts in np.array_split(batch["text"].to_numpy(), len(batch) // 500 + 1):
+            buckets = np.concatenate([np.empty(0, np.uint64), *map(shingles, texts)]) % np.uint64(BUCKETS)
+            total += np.bincount(buckets.astype(np.int64), minlength=BUCKETS)
     found = np.flatnonzero(total)
     yield pd.DataFrame({"bucket": found, "n": total[found]})
 
@@ -169,10 +153,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     is the smallest doc_id reachable by links.
 
     Documents with equal sets are one node of the join, however many there are.
-    Within the documents that share a prefix shingle, each is first compared
-    with the first and the previous one; after that, only pairs that are not
-    yet connected are left to compare, so a large group of near copies takes a
-    linear number of comparisons and no link is lost.
+    Each is first compared with the one neighbour that shares the most prefix
+    shingles; after that, all pairs that share one and are not yet connected are
+    compared, so a large group of near copies takes few comparisons and no link
+    is lost.
 
     Documents without words have 0 shingles and link with nothing.  Rows
     without an id get a null component and link nothing else.  Rows that repeat
@@ -187,8 +171,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         "shingle_prefixes",
     )
     sets = described.where("n > 0").groupBy("key").agg(F.min("doc_id").alias("node"))
-    firsts = described.withColumn("node", F.col("doc_id")).join(sets, ["node", "key"], "left_semi").dropDuplicates(["node"])
-    nodes = firsts.select("node", "n", "spread")
+    firsts = described.withColumn("node", F.col("doc_id")).join(sets, ["node", "key"], "left_semi")
+    nodes = firsts.select("node", "n", "spread").dropDuplicates(["node"])
     postings = firsts.select("node", "n", F.posexplode("prefix").alias("at", "shingle"))
     same = Window.partitionBy("shingle")
     in_order = same.orderBy("n", "node")
@@ -196,14 +180,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         {f"{name}{c}": f(c).over(in_order) for name, f in (("first_", F.first), ("last_", F.lag)) for c in ("node", "n", "at")}
     ).withColumn("following", F.lead("node").over(in_order))
     shared = saved(shared.where(F.col("last_node").isNotNull() | F.col("following").isNotNull()), "shared_shingles")
-    tried = saved(
+    candidates = (
         shared.where(_may_link("", "last_"))
         .select(F.col("last_node").alias("a"), F.col("node").alias("b"))
-        .union(shared.where(_may_link("", "first_") & (F.col("first_node") != F.col("node"))).select("first_node", "node"))
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct(),
-        "tried_pairs",
+        .union(shared.where(_may_link("", "first_")).select("first_node", "node"))
+        .where("a != b")
+        .groupBy("a", "b")
+        .agg(F.count("*").alias("shared"))
     )
+    closest = candidates.groupBy("b").agg(F.max(F.struct("shared", "a"))["a"].alias("a"))
+    tried = saved(closest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "tried_pairs")
     links = saved(_verified(tried, nodes, docs), "linked_pairs")
     members = shared.select(F.col("shingle").alias("key"), "node", "n", "at")
     rest = unconnected_pairs(members, connected_components(links), _may_link).join(tried, ["a", "b"], "left_anti")
