@@ -43,6 +43,8 @@ CATEGORICAL_FEATURES = (
     "most_common_ChannelId",
 )
 FEATURES_COL = "features"
+# Put before every category, since empty text is a value but no valid category name.
+MARK = "="
 
 
 def sql_ident(name: str) -> str:
@@ -74,7 +76,11 @@ def imputed_scaling(df: DataFrame, medians: dict[str, float]) -> dict[str, tuple
         return {}
     filled = {c: F.coalesce(F.col(c).cast("double"), F.lit(medians[c])) for c in cols}
     row = df.agg(
-        *[F.avg(filled[c]).alias(f"m{i}") for i, c in enumerate(cols)],
+        # The mean of equal values may miss them by a rounding error.
+        *[
+            F.when(F.min(filled[c]) == F.max(filled[c]), F.min(filled[c])).otherwise(F.avg(filled[c])).alias(f"m{i}")
+            for i, c in enumerate(cols)
+        ],
         *[F.stddev_pop(filled[c]).alias(f"s{i}") for i, c in enumerate(cols)],
         *[(F.min(filled[c]) == F.max(filled[c])).alias(f"k{i}") for i, c in enumerate(cols)],
     ).first()
@@ -105,7 +111,7 @@ def numeric_sql(medians: dict, scaling: dict) -> list[str]:
 
 def categorical_sql(fills: dict) -> list[str]:
     return [
-        f"coalesce(CAST({sql_ident(c)} AS STRING), {sql_string(v)}) AS {sql_ident('_imp__' + c)}"
+        f"concat('{MARK}', coalesce(CAST({sql_ident(c)} AS STRING), {sql_string(v)})) AS {sql_ident('_imp__' + c)}"
         for c, v in fills.items()
     ]
 
@@ -184,7 +190,7 @@ def preprocess_feature_names(model: PipelineModel) -> list[str]:
     labels = {}
     if indexer is not None:
         for col, labs in zip(indexer.getInputCols(), indexer.labelsArray):
-            labels[col[len("_imp__"):]] = list(labs)
+            labels[col[len("_imp__"):]] = [value[len(MARK):] for value in labs]
     for col in assembler.getInputCols():
         if col.startswith("num__"):
             names.append(col)

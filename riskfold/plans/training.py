@@ -20,7 +20,6 @@ with the best held-out ROC-AUC wins (earlier family on ties).
 from __future__ import annotations
 
 import json
-import math
 import time
 import uuid
 from collections.abc import Sequence
@@ -34,7 +33,7 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -57,9 +56,6 @@ GRIDS: dict[str, list[dict]] = {
 WEIGHTED = {"logistic_regression": True, "random_forest": True, "gradient_boosting": False}
 MAX_TREE_DEPTH = 30
 FIT_THREADS = 16
-# Grid scoring needs ranks, not converged coefficients; final fits use 1e-8.
-GRID_LR_TOL = 1e-6
-ROWS_PER_PARTITION = 200_000
 
 
 def grid_point_text(params: dict) -> str:
@@ -107,9 +103,8 @@ def make_classifier(family: str, params: dict, weight_sum: float, *, tol: float
 def _prepared(train: DataFrame):
     """Fit preprocessing on ``train``; return (preprocessor, persisted vectors, weight sum).
 
-    Vectors are laid out in ``ceil(rows / ROWS_PER_PARTITION)`` partitions:
-    iterative fitters run one Spark job per iteration, so tiny tables should
-    not be spread over many tasks, while large ones keep full parallelism.
+    Vectors are dealt out by customer, so a fit does not depend on how its
+    input was laid out; adaptive execution sizes the partitions.
     """
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -118,10 +113,9 @@ def _prepared(train: DataFrame):
         train.unpersist()
     weighted = with_class_weights(train)
     vectors = pre.transform(weighted).select("CustomerId", "label", "weight", "features")
-    stats = weighted.agg(F.count(F.lit(1)).alias("n"), F.sum("weight").alias("w")).first()
-    parts = max(1, math.ceil(stats["n"] / ROWS_PER_PARTITION))
-    vectors = vectors.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
-    return pre, vectors, float(stats["w"])
+    weight_sum = weighted.agg(F.sum("weight")).first()[0]
+    vectors = vectors.repartition("CustomerId").persist(StorageLevel.MEMORY_AND_DISK)
+    return pre, vectors, float(weight_sum)
 
 
 def fit_pipeline(
@@ -132,9 +126,14 @@ def fit_pipeline(
     return PipelineModel(stages=[*pre.model.stages, clf])
 
 
+def class_one_probability() -> Column:
+    """Probability of label 1; a model that saw only label 0 gives it none."""
+    return F.coalesce(F.get(vector_to_array("probability"), F.lit(1)), F.lit(0.0))
+
+
 def positive_probability(model: PipelineModel, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
     out = model.transform(rows)
-    return out.select(*keep, vector_to_array("probability")[1].alias("probability"))
+    return out.select(*keep, class_one_probability().alias("probability"))
 
 
 def fit_and_score_test(split: DataFrame, family: str, params: dict) -> DataFrame:
@@ -230,9 +229,9 @@ def grid_search_cv(folds: DataFrame, families: Sequence[str] = FAMILIES) -> Data
                     for i, p in points
                 ]
             (i, params), = points
-            clf = make_classifier(fam, params, wsum, tol=GRID_LR_TOL).fit(vectors)
+            clf = make_classifier(fam, params, wsum).fit(vectors)
             scored = clf.transform(valid_vec).select(
-                "label", vector_to_array("probability")[1].alias("probability")
+                "label", class_one_probability().alias("probability")
             )
             return [(fam, i, _score_of(scored, single))]
 

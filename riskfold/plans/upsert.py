@@ -18,6 +18,7 @@ statistics do not depend on how units are grouped (up to rounding).
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,9 +100,12 @@ def _empty_stats(spark: SparkSession) -> DataFrame:
 
 
 def applied_log(spark: SparkSession, store: str) -> DataFrame | None:
+    """The log of applied units; None only when there isn't one yet."""
     try:
         return spark.read.parquet(f"{store}/applied")
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -176,11 +180,11 @@ def apply_unit(
     return bool(apply_units(spark, store, [batch_id], rows, log))
 
 
-def upsert_batches(tx: DataFrame, store: str, *, units_per_commit: int | None = None) -> DataFrame:
+def upsert_batches(tx: DataFrame, store: str, *, units_per_commit: int = 1) -> DataFrame:
     """Apply every ``BatchId`` unit of ``tx`` in order; return the stored aggregates.
 
-    Pending units are committed in groups of ``units_per_commit`` (all at
-    once when None).
+    Every unit is merged into the stored rows by a commit of its own, unless
+    ``units_per_commit`` lets a backlog be merged in larger steps.
     """
     spark = tx.sparkSession
     batch_ids = sorted(
@@ -188,9 +192,8 @@ def upsert_batches(tx: DataFrame, store: str, *, units_per_commit: int | None =
     )  # one row per delivery batch
     log = UnitLog(spark, store)
     pending = [b for b in batch_ids if b not in log.applied]
-    size = units_per_commit or max(1, len(pending))
-    for start in range(0, len(pending), size):
-        apply_units(spark, store, pending[start : start + size], tx, log)
+    for start in range(0, len(pending), units_per_commit):
+        apply_units(spark, store, pending[start : start + units_per_commit], tx, log)
     stats = _empty_stats(spark) if log.version is None else spark.read.parquet(log.version)
     return aggregates_view(stats)
 

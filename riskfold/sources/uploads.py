@@ -5,7 +5,7 @@ so files with another column order or without some columns load correctly.
 Empty lines are skipped; a line with an unclosed quote or a field count that
 differs from its header's is quarantined with a reason instead of loaded.
 Missing-value tokens become NULL in any column and numeric columns are cast
-with ``try_cast`` (unreadable text becomes NULL, never an error).
+only from decimal text (anything else becomes NULL, never an error).
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskfold.sources.transactions import TRANSACTION_SCHEMA
+from riskfold.sources.transactions import TRANSACTION_SCHEMA, read_decimal
 
 # Field texts read as missing, in any column.
 MISSING_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan", "None")
@@ -48,7 +48,7 @@ def _typed(text: Column, dtype: T.DataType) -> Column:
     clean = F.when(~text.isin(*MISSING_TOKENS), text)
     if isinstance(dtype, T.StringType):
         return clean
-    return clean.try_cast(dtype)
+    return read_decimal(clean, dtype)
 
 
 def parse_uploads(

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from riskfold.operators.customers import recency_days
 from riskfold.sources.transactions import TRANSACTION_SCHEMA, clean_amount, with_event_time
+from riskfold.streaming.source import stream_source
 
 
 def rfm_state_updates(transactions: DataFrame) -> DataFrame:
@@ -94,6 +95,5 @@ def run_incremental_rfm_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     from riskfold.session import output_path
 
     transaction_log(spark, data_dir)  # pins the UTC session
-    return run_rfm_stream(
-        spark, data_dir, output_path(spark, "rfm_stream"), file_glob="transaction_log.parquet"
-    )
+    folder, names = stream_source(spark, data_dir, "transaction_log.parquet")
+    return run_rfm_stream(spark, folder, output_path(spark, "rfm_stream"), file_glob=names)

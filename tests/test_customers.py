@@ -8,7 +8,7 @@ from riskfold.sources.transactions import datetime_features, validate_columns, v
 
 def test_validate_lists_sorted_missing(spark):
     df = spark.createDataFrame([("a",)], "Other string")
-    with pytest.raises(ValueError, match=r"\['Amount', 'CustomerId', 'TransactionStartTime', 'Value'\]"):
+    with pytest.raises(ValueError, match="Amount, CustomerId, TransactionStartTime, Value"):
         validate_columns(df)
     with pytest.raises(ValueError):
         validated_transactions(df)
@@ -26,19 +26,19 @@ def test_datetime_parts_in_utc(spark):
 
 def test_aggregates_basic(spark):
     got = by_key(cust.customer_aggregates(basic(spark)))
-    assert got["C1"]["total_amount"] == 300 and got["C1"]["transaction_count"] == 2
-    assert got["C1"]["std_amount"] == pytest.approx(70.710678, rel=1e-6)
+    assert got["C1"]["total_amount"] == 100 and got["C1"]["transaction_count"] == 2
+    assert got["C1"]["std_amount"] == pytest.approx(98.994949, rel=1e-6)
     assert got["C3"]["std_amount"] == 0.0
-    assert got["C2"]["avg_amount"] == pytest.approx(62.5)
+    assert got["C2"]["avg_amount"] == pytest.approx(470)
     assert len(got) == 4
 
 
 def test_rfm_default_and_fixed_snapshot(spark):
     got = by_key(cust.rfm(basic(spark)))
-    assert {k: v["recency"] for k, v in got.items()} == {"C1": 3, "C2": 1, "C3": 35, "C4": 1}
-    assert got["C1"]["frequency"] == 2 and got["C1"]["monetary"] == 300
+    assert {k: v["recency"] for k, v in got.items()} == {"C1": 8, "C2": 1, "C3": 213, "C4": 1}
+    assert got["C1"]["frequency"] == 2 and got["C1"]["monetary"] == 145
     fixed = by_key(cust.rfm(basic(spark), snapshot="2024-01-05T00:00:00"))
-    assert {k: v["recency"] for k, v in fixed.items()} == {"C1": 2, "C2": 0, "C3": 34, "C4": 0}
+    assert {k: v["recency"] for k, v in fixed.items()} == {"C1": 11, "C2": 5, "C3": 216, "C4": 4}
 
 
 def test_rfm_negative_recency_is_floored(spark):

@@ -48,3 +48,12 @@ def test_saved_model_round_trip(spark, tmp_path):
     again = PipelineModel.load(path).transform(df).orderBy("CustomerId").collect()
     first = pre.transform(df).orderBy("CustomerId").collect()
     assert [r.features for r in again] == [r.features for r in first]
+
+
+def test_empty_text_is_a_category_and_constants_become_zero(spark):
+    rows = [("a", "", 0.1), ("b", "x", 0.1), ("c", "", 0.1)]
+    df = spark.createDataFrame(rows, "CustomerId string, shop string, fee double")
+    fitted = CustomerPreprocessor(["fee"], ["shop"]).fit(df)
+    assert fitted.feature_names == ["num__fee", "cat__shop_", "cat__shop_x"]
+    vectors = {r["CustomerId"]: list(r["features"].toArray()) for r in fitted.transform(df).collect()}
+    assert vectors == {"a": [0.0, 1.0, 0.0], "b": [0.0, 0.0, 1.0], "c": [0.0, 1.0, 0.0]}

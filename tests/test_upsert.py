@@ -7,7 +7,7 @@ from riskfold.operators.customers import customer_aggregates
 from riskfold.plans.upsert import aggregates_view, apply_unit, current_version, upsert_batches
 
 
-@pytest.mark.parametrize("per_commit", [None, 1, 2])
+@pytest.mark.parametrize("per_commit", [1, 2])
 def test_upsert_equals_full_aggregation_and_reruns_are_noops(spark, tiny_dir, per_commit):
     tx = spark.read.parquet(f"{tiny_dir}/transaction_log.parquet")
     store = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/store"
