@@ -26,7 +26,9 @@ from riskfold.llm.documents import read_documents
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
 #: Words that a worker remembers with their pieces, and characters indexed at once.
-CACHED_WORDS, INDEXED_CHARS = 800_000, 2_000_000
+CACHED_WORDS, INDEXED_CHARS = 400_000, 300_000
+#: Documents encoded at once, which bounds the lists of ids in memory.
+BLOCK = 500
 NEVER = np.int64(1 << 40)
 
 
@@ -305,7 +307,7 @@ def encode_documents(docs: DataFrame, model_path: str, id_col: str = "doc_id", t
     @F.pandas_udf("piece_ids array<int>, decoded string")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = _worker_encoder(run, table)
-        for texts in batches:
+        for texts in (batch[at : at + BLOCK] for batch in batches for at in range(0, len(batch), BLOCK)):
             ids = encoder.encode(texts.fillna("").tolist())
             read = [None if text is None else encoder.decode(one) for text, one in zip(texts, ids)]
             arrays = [None if text is None else np.array(one, np.int32) for text, one in zip(texts, ids)]
