@@ -26,9 +26,9 @@ from riskfold.llm.documents import read_documents
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
 #: Words that a worker remembers with their pieces, and characters indexed at once.
-CACHED_WORDS, INDEXED_CHARS = 400_000, 300_000
+CACHED_WORDS, INDEXED_CHARS = 400_000, 600_000
 #: Documents encoded at once, which bounds the lists of ids in memory.
-BLOCK = 500
+BLOCK = 2000
 NEVER = np.int64(1 << 40)
 
 
