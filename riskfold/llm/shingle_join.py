@@ -9,14 +9,15 @@ once on their whole texts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
@@ -30,29 +31,66 @@ SIMILAR_PERCENT = 75
 BUCKETS = 1 << 18
 #: Parts of the hash range whose shingle counts are compared before verification.
 PARTS = 32
-
-
-def shingles(text: str | None) -> np.ndarray:
-    """Sorted distinct hashes of a text's shingles; of all its words if it has fewer."""
-    # Bytes know no other letters than A-Z and no other white space than U+0009 to U+000D and the blank.
-    words = (text or "").encode().lower().split()
-    if not words:
-        return np.empty(0, np.uint64)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    size = min(SHINGLE_WORDS, len(words))
+#: Bytes of text whose words are hashed at once.
+BLOCK_BYTES = 1 << 18
+#: Random keys of the 256 bytes, and the odd number whose powers tell their places apart.
+BYTE_KEYS = np.random.default_rng(5).integers(0, 1 << 64, 256, np.uint64)
+BASE = 0xD6E8FEB86659FD93
+POSTING = ["shingle", "node", "n", "at"]
+SHARED_POSTING = [*POSTING, *(f"{which}_{name}" for which in ("first", "last") for name in POSTING[1:])]
+IN_WORD = ~np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+
+
+def _mixed(words: np.ndarray, size: int) -> np.ndarray:
+    """One hash for every run of ``size`` neighbouring word hashes."""
     mixed = np.full(len(words) - size + 1, size, np.uint64)
     for i in range(size):
-        mixed = (mixed ^ hashes[i : i + len(mixed)]) * np.uint64(0x9E3779B97F4A7C15)
+        mixed = (mixed ^ words[i : i + len(mixed)]) * np.uint64(0x9E3779B97F4A7C15)
         mixed ^= mixed >> np.uint64(29)
-    return np.unique(mixed)
+    return mixed
+
+
+@lru_cache(maxsize=4)
+def _powers(base: int, doublings: int) -> np.ndarray:
+    return np.cumprod(np.full(1 << doublings, base, np.uint64))
+
+
+def _block_sets(texts: list[bytes]) -> Iterator[np.ndarray]:
+    # Bytes know no other letters than A-Z and no other white space than U+0009 to U+000D and the blank.
+    symbols = np.frombuffer(b" ".join([b"", *texts, b""]).lower(), np.uint8)
+    edges = np.flatnonzero(np.diff(IN_WORD[symbols])) + 1
+    starts, ends = edges[::2], edges[1::2]
+    # A word's hash is the sum of its bytes' keys, each times a power of BASE that grows with its place.
+    doublings = len(symbols).bit_length()
+    sums = np.cumsum(BYTE_KEYS[symbols] * _powers(BASE, doublings)[: len(symbols)])
+    words = (sums[ends - 1] - sums[starts - 1]) * _powers(pow(BASE, -1, 1 << 64), doublings)[starts]
+    runs = _mixed(words, SHINGLE_WORDS) if len(words) >= SHINGLE_WORDS else words[:0]
+    borders = np.searchsorted(starts, np.cumsum([0, *(len(text) + 1 for text in texts)])).tolist()
+    for low, high in zip(borders, borders[1:]):
+        if high - low >= SHINGLE_WORDS:
+            found = np.sort(runs[low : high - SHINGLE_WORDS + 1])
+            yield found[np.concatenate([[True], found[1:] != found[:-1]])]
+        else:
+            yield _mixed(words[low:high], high - low) if high > low else words[:0]
+
+
+def shingle_sets(texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+    """Sorted distinct hashes of each text's shingles; of all its words if it has fewer."""
+    block, size = [], 0
+    for text in texts:
+        block.append((text or "").encode())
+        size += len(block[-1])
+        if size > BLOCK_BYTES:
+            yield from _block_sets(block)
+            block, size = [], 0
+    yield from _block_sets(block)
 
 
 def _count_buckets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     total = np.zeros(BUCKETS, np.int64)
     for batch in batches:
-        for texts in np.array_split(batch["text"].to_numpy(), len(batch) // 500 + 1):
-            buckets = np.concatenate([np.empty(0, np.uint64), *map(shingles, texts)]) % np.uint64(BUCKETS)
-            total += np.bincount(buckets.astype(np.int64), minlength=BUCKETS)
+        for found in shingle_sets(batch["text"]):
+            np.add.at(total, (found % np.uint64(BUCKETS)).astype(np.int64), 1)
     found = np.flatnonzero(total)
     yield pd.DataFrame({"bucket": found, "n": total[found]})
 
@@ -78,8 +116,7 @@ def _describe(counts: Broadcast):
         table = counts.value
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                found = shingles(text)
+            for doc_id, found in zip(batch["doc_id"], shingle_sets(batch["text"])):
                 rare_first = np.lexsort((found, table[(found % np.uint64(BUCKETS)).astype(np.int64)]))
                 prefix = found[rare_first[: prefix_length(len(found))]].view(np.int64)
                 spread = np.bincount((found >> np.uint64(59)).astype(np.int64), minlength=PARTS)
@@ -92,6 +129,30 @@ def _describe(counts: Broadcast):
     return describe
 
 
+def _shared_postings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Postings whose shingle another document has too, with the shingle's first and previous one.
+
+    Postings come in order of their shingles.  The last one of a batch is held
+    back until the next shows whether its shingle goes on.
+    """
+    held = first_held = previous_held = np.empty((0, len(POSTING)), np.int64)
+    for batch in chain(batches, [None]):
+        rows = held if batch is None else np.concatenate([held, batch[POSTING].to_numpy(np.int64)])
+        if not len(rows):
+            continue
+        begins = np.concatenate([[True], rows[1:, 0] != rows[:-1, 0]])
+        places = np.arange(len(rows))
+        group = np.maximum.accumulate(np.where(begins, places, 0))
+        first, previous = rows[group], rows[places - ~begins]
+        if len(held):
+            first[group == 0], previous[0] = first_held, previous_held
+        done = len(rows) if batch is None else len(rows) - 1
+        shared = (previous[:, 1] != rows[:, 1]) | np.append(~begins[1:], False)
+        out = np.hstack([rows, first[:, 1:], previous[:, 1:]])[:done][shared[:done]]
+        yield pd.DataFrame(out, columns=SHARED_POSTING)
+        held, first_held, previous_held = rows[-1:], first[-1:], previous[-1:]
+
+
 def _least_overlap(n: Column, m: Column) -> Column:
     """Shared shingles that sets of these sizes need in order to link."""
     return F.ceil((n + m) * SIMILAR_PERCENT / (100 + SIMILAR_PERCENT) - 1e-9)
@@ -106,7 +167,7 @@ def _may_link(a: str, b: str) -> Column:
 
 @lru_cache(maxsize=64)
 def _shingles_of_recent(text: str) -> np.ndarray:
-    return shingles(text)
+    return next(shingle_sets([text]))
 
 
 @F.pandas_udf(BooleanType())
@@ -114,7 +175,7 @@ def similar(ones: pd.Series, others: pd.Series) -> pd.Series:
     """Whether the whole texts share enough of their shingles."""
 
     def link(one: str, other: str) -> bool:
-        a, b = _shingles_of_recent(one), shingles(other)
+        a, b = _shingles_of_recent(one), next(shingle_sets([other]))
         shared = len(np.intersect1d(a, b, assume_unique=True))
         return shared * 100 >= (len(a) + len(b) - shared) * SIMILAR_PERCENT
 
@@ -174,12 +235,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     firsts = described.withColumn("node", F.col("doc_id")).join(sets, ["node", "key"], "left_semi")
     nodes = firsts.select("node", "n", "spread").dropDuplicates(["node"])
     postings = firsts.select("node", "n", F.posexplode("prefix").alias("at", "shingle"))
-    same = Window.partitionBy("shingle")
-    in_order = same.orderBy("n", "node")
-    shared = postings.withColumns(
-        {f"{name}{c}": f(c).over(in_order) for name, f in (("first_", F.first), ("last_", F.lag)) for c in ("node", "n", "at")}
-    ).withColumn("following", F.lead("node").over(in_order))
-    shared = saved(shared.where(F.col("last_node").isNotNull() | F.col("following").isNotNull()), "shared_shingles")
+    in_order = postings.repartition("shingle").sortWithinPartitions("shingle", "n", "node")
+    shared = saved(
+        in_order.mapInPandas(_shared_postings, ", ".join(f"{name} long" for name in SHARED_POSTING)), "shared_shingles"
+    )
     candidates = (
         shared.where(_may_link("", "last_"))
         .select(F.col("last_node").alias("a"), F.col("node").alias("b"))
