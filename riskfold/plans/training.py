@@ -32,12 +32,12 @@ from pyspark.ml.classification import (
     LogisticRegression,
     RandomForestClassifier,
 )
+from pyspark.errors import AnalysisException
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskfold.operators.logistic import fit_l2_logistic
 from riskfold.operators.metrics import classification_metrics, roc_auc
 from riskfold.operators.preprocess import CustomerPreprocessor
 from riskfold.operators.sampling import SEED, stratified_folds, stratified_split, with_class_weights
@@ -56,13 +56,17 @@ GRIDS: dict[str, list[dict]] = {
 WEIGHTED = {"logistic_regression": True, "random_forest": True, "gradient_boosting": False}
 MAX_TREE_DEPTH = 30
 FIT_THREADS = 16
+# Some customer features are collinear, where a looser fit stops short of the optimum.
+LOGISTIC_TOLERANCE = 1e-12
+# Features that define the high-risk label, and the columns that repeat them.
+LABEL_FEATURES = ("recency", "frequency", "monetary", "transaction_count", "total_value")
 
 
 def grid_point_text(params: dict) -> str:
     return ",".join(f"model__{k}={params[k]}" for k in sorted(params))
 
 
-def make_classifier(family: str, params: dict, weight_sum: float, *, tol: float = 1e-8):
+def make_classifier(family: str, params: dict, weight_sum: float):
     if family == "logistic_regression":
         return LogisticRegression(
             featuresCol="features",
@@ -73,7 +77,7 @@ def make_classifier(family: str, params: dict, weight_sum: float, *, tol: float
             standardization=False,
             fitIntercept=True,
             maxIter=1000,
-            tol=tol,
+            tol=LOGISTIC_TOLERANCE,
             family="binomial",
         )
     if family == "random_forest":
@@ -149,19 +153,14 @@ def fit_and_score_test(split: DataFrame, family: str, params: dict) -> DataFrame
 
 
 def logistic_coefficients(labelled: DataFrame, C: float = 1.0) -> DataFrame:
-    """Coefficients of the weighted L2 logistic regression on all rows.
-
-    Solved by distributed Newton steps to the unique optimum (see
-    ``riskfold.operators.logistic``), so the values do not depend on a
-    first-order solver's stopping point.
-    """
-    pre, vectors, _ = _prepared(labelled)
+    """Coefficients of the weighted L2 logistic regression on all rows."""
+    pre, vectors, weight_sum = _prepared(labelled)
     try:
-        coef, intercept = fit_l2_logistic(vectors, C)
+        model = make_classifier("logistic_regression", {"C": C}, weight_sum).fit(vectors)
     finally:
         vectors.unpersist()
-    rows = [(n, float(v)) for n, v in zip(pre.feature_names, coef)]
-    rows.append(("(intercept)", intercept))
+    rows = [(n, float(v)) for n, v in zip(pre.feature_names, model.coefficients.toArray())]
+    rows.append(("(intercept)", float(model.intercept)))
     return labelled.sparkSession.createDataFrame(rows, "feature_name string, coefficient double")
 
 
@@ -401,20 +400,55 @@ def run_train_and_select(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_from_transactions(spark, data_dir)[0]
 
 
+def run_train_without_label_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training job without the features that define the label.
+
+    Its metrics tell how well the other features foresee the label, rather than
+    that the label can be computed again.  The model is kept apart from those of
+    the full job; ``features`` names the columns that it was given.
+    """
+    return train_from_transactions(spark, data_dir, exclude=LABEL_FEATURES, job="training_without_label_features")[0]
+
+
+def without_features(labelled: DataFrame, exclude: Sequence[str]) -> DataFrame:
+    """``labelled`` without the named features; a name that is no feature is an error."""
+    unknown = sorted(set(exclude) - set(feature_names(labelled)))
+    if unknown:
+        raise ValueError("not among the features: " + ", ".join(unknown))
+    return labelled.drop(*exclude)
+
+
+def feature_names(labelled: DataFrame) -> list[str]:
+    return [c for c in labelled.columns if c not in ("CustomerId", "label")]
+
+
 def train_from_transactions(
-    spark: SparkSession, data_dir: str, *, results_table: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    results_table: str | None = None,
+    exclude: Sequence[str] = (),
+    job: str = "training",
 ) -> tuple[DataFrame, str]:
-    """Run the training job; return (per-family results, output folder)."""
+    """Run the training job; return (per-family results, output folder).
+
+    Features in ``exclude`` are left out before anything is fitted; the results
+    then list the features that were used.
+    """
     from riskfold.plans.modeling import build_modeling_table, feature_target_split
     from riskfold.plans.tables import transaction_log
     from riskfold.session import output_path
     from riskfold.sources.csv_table import write_and_reload
 
-    out_dir = output_path(spark, "training")
+    out_dir = output_path(spark, job)
     modeling = write_and_reload(
         build_modeling_table(transaction_log(spark, data_dir)), f"{out_dir}/modeling_table", replace=True
     )
-    results = train_and_select(feature_target_split(modeling), out_dir, results_table=results_table)
+    labelled = without_features(feature_target_split(modeling), exclude)
+    results = train_and_select(labelled, out_dir, results_table=results_table)
+    if exclude:
+        used = F.array(*map(F.lit, feature_names(labelled)))
+        results = results.select("family", used.alias("features"), *results.columns[1:])
     record = [(data_dir.rstrip("/"), f"{out_dir}/best_model", time.time())]
     spark.createDataFrame(record, "data_dir string, model_path string, trained_at double").coalesce(
         1
@@ -435,7 +469,9 @@ def latest_trained_model(spark: SparkSession, data_dir: str) -> str | None:
             .select("model_path")
             .first()
         )
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return best[0] if best else None
 
