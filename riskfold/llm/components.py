@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from riskfold.llm.documents import saved
 
+#: Ids of a key that all its unconnected ids are compared with before the rest.
+HUBS = 16
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Smallest id reachable from every linked id: id, component.
@@ -50,21 +53,59 @@ def _state(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count("*"), F.bit_xor(mark), F.sum(F.shiftright(mark, 20))).first())
 
 
-def unconnected_pairs(
-    members: DataFrame, components: DataFrame, may_link: Callable[[str, str], Column] | None = None
+def linked_groups(
+    members: DataFrame,
+    tried: DataFrame,
+    links: DataFrame,
+    verified: Callable[[DataFrame], DataFrame],
+    may_link: Callable[[str, str], Column] | None = None,
 ) -> DataFrame:
-    """Pairs of ids that share a key and lie in different components: a, b.
+    """Components of all links between ids that share a key: id, component.
 
     ``members`` has key, node and whatever ``may_link`` compares, given the
-    column prefixes of both sides.  Keys whose ids are all connected give no
-    pairs, so a large group that is already one component costs nothing.
+    column prefixes of both sides.  ``tried`` are the pairs (a, b) compared so
+    far, ``links`` those that link, and ``verified`` keeps the pairs that do.
+
+    Ids that are not connected yet are compared with a few hubs of each key
+    first, which joins most of a large group at linear cost, then with all ids
+    of the key in other components, so no link between components is missed.
     """
-    placed = members.join(components, F.col("node") == F.col("id"), "left")
-    placed = placed.withColumn("component", F.coalesce("component", "node")).drop("id")
+    components = connected_components(links)
+    for pairs_of in (_hub_pairs, _all_pairs):
+        members = _unconnected(members, components)
+        pairs = pairs_of(members, may_link or (lambda a, b: F.lit(True)))
+        pairs = saved(pairs.join(tried, ["a", "b"], "left_anti"), "tried_pairs")
+        if not pairs.isEmpty():
+            tried = tried.unionByName(pairs)
+            components = connected_components(components.union(verified(pairs)))
+    return components
+
+
+def _unconnected(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The members, with their component, of keys whose ids lie in several."""
+    placed = members.drop("component").join(components, F.col("node") == F.col("id"), "left").drop("id")
+    placed = placed.withColumn("component", F.coalesce("component", "node"))
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    placed = saved(placed.join(mixed.where("low != high").select("key"), "key"), "unconnected")
-    rest = [c for c in placed.columns if c != "key"]
-    one, other = (placed.select("key", *[F.col(c).alias(side + c) for c in rest]) for side in ("a_", "b_"))
+    return saved(placed.join(mixed.where("low != high").select("key"), "key"), "unconnected")
+
+
+def _side(members: DataFrame, prefix: str) -> DataFrame:
+    return members.select("key", *[F.col(c).alias(prefix + c) for c in members.columns if c != "key"])
+
+
+def _hub_pairs(members: DataFrame, may_link: Callable[[str, str], Column]) -> DataFrame:
+    """Each id with the hubs of its keys: the first ids in ``HUBS`` random orders."""
+    row = F.struct(*members.columns)
+    firsts = [F.min(F.struct(F.xxhash64("node", F.lit(i)).alias("place"), row.alias("row"))) for i in range(HUBS)]
+    hubs = members.groupBy("key").agg(F.array(*firsts).alias("hubs"))
+    hubs = hubs.select(F.explode(F.array_distinct(F.transform("hubs", lambda hub: hub["row"]))).alias("hub")).select("hub.*")
+    pairs = _side(members, "a_").join(_side(hubs, "b_"), "key")
+    pairs = pairs.where((F.col("a_component") != F.col("b_component")) & may_link("a_", "b_"))
+    return pairs.select(F.least("a_node", "b_node").alias("a"), F.greatest("a_node", "b_node").alias("b")).distinct()
+
+
+def _all_pairs(members: DataFrame, may_link: Callable[[str, str], Column]) -> DataFrame:
+    """All pairs of ids that share a key and lie in different components."""
     apart = (F.col("a_node") < F.col("b_node")) & (F.col("a_component") != F.col("b_component"))
-    pairs = one.join(other, "key").where(apart & (may_link("a_", "b_") if may_link else F.lit(True)))
+    pairs = _side(members, "a_").join(_side(members, "b_"), "key").where(apart & may_link("a_", "b_"))
     return pairs.select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct()

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from riskfold.llm.components import connected_components, unconnected_pairs
+from riskfold.llm.components import linked_groups
 from riskfold.llm.documents import read_documents, saved
 
 SHINGLE_WORDS = 5
@@ -36,6 +36,8 @@ BLOCK_BYTES = 1 << 18
 #: Random keys of the 256 bytes, and the odd number whose powers tell their places apart.
 BYTE_KEYS = np.random.default_rng(5).integers(0, 1 << 64, 256, np.uint64)
 BASE = 0xD6E8FEB86659FD93
+#: Sets compared with another at once.
+COMPARED = 256
 POSTING = ["shingle", "node", "n", "at"]
 SHARED_POSTING = [*POSTING, *(f"{which}_{name}" for which in ("first", "last") for name in POSTING[1:])]
 IN_WORD = ~np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
@@ -165,21 +167,24 @@ def _may_link(a: str, b: str) -> Column:
     return lengths & (F.least(i, j) + F.least(n - i, m - j) >= _least_overlap(n, m))
 
 
-@lru_cache(maxsize=64)
-def _shingles_of_recent(text: str) -> np.ndarray:
-    return next(shingle_sets([text]))
-
-
 @F.pandas_udf(BooleanType())
 def similar(ones: pd.Series, others: pd.Series) -> pd.Series:
     """Whether the whole texts share enough of their shingles."""
-
-    def link(one: str, other: str) -> bool:
-        a, b = _shingles_of_recent(one), next(shingle_sets([other]))
-        shared = len(np.intersect1d(a, b, assume_unique=True))
-        return shared * 100 >= (len(a) + len(b) - shared) * SIMILAR_PERCENT
-
-    return pd.Series([link(one, other) for one, other in zip(ones, others)], dtype=bool)
+    (one_of, ones), (other_of, others) = pd.factorize(ones), pd.factorize(others)
+    sets = list(shingle_sets(others))
+    linked = np.zeros(len(one_of), bool)
+    in_order = np.argsort(one_of, kind="stable")
+    borders = np.searchsorted(one_of[in_order], np.arange(len(ones) + 1)).tolist()
+    for one, low, high in zip(shingle_sets(ones), borders, borders[1:]):
+        for start in range(low, high, COMPARED):
+            pairs = in_order[start : min(start + COMPARED, high)]
+            compared = [sets[i] for i in other_of[pairs]]
+            sizes = np.array([len(found) for found in compared])
+            found = np.concatenate(compared)
+            known = one[np.minimum(np.searchsorted(one, found), len(one) - 1)] == found
+            shared = np.add.reduceat(known, np.cumsum(sizes) - sizes, dtype=np.int64)
+            linked[pairs] = shared * 100 >= (len(one) + sizes - shared) * SIMILAR_PERCENT
+    return pd.Series(linked)
 
 
 def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
@@ -215,9 +220,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     Documents with equal sets are one node of the join, however many there are.
     Each is first compared with the one neighbour that shares the most prefix
-    shingles; after that, all pairs that share one and are not yet connected are
-    compared, so a large group of near copies takes few comparisons and no link
-    is lost.
+    shingles, then with a few hubs of its shingles; after that, all pairs that
+    share one and are not yet connected are compared, so a large group of near
+    copies takes few comparisons and no link is lost.
 
     Documents without words have 0 shingles and link with nothing.  Rows
     without an id get a null component and link nothing else.  Rows that repeat
@@ -247,12 +252,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .groupBy("a", "b")
         .agg(F.count("*").alias("shared"))
     )
-    closest = candidates.groupBy("b").agg(F.max(F.struct("shared", "a"))["a"].alias("a"))
+    # Of equally close neighbours the smallest is taken: groups then link as stars, not as chains.
+    closest = candidates.groupBy("b").agg(F.max(F.struct("shared", -F.col("a"), "a"))["a"].alias("a"))
     tried = saved(closest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "tried_pairs")
     links = saved(_verified(tried, nodes, docs), "linked_pairs")
     members = shared.select(F.col("shingle").alias("key"), "node", "n", "at")
-    rest = unconnected_pairs(members, connected_components(links), _may_link).join(tried, ["a", "b"], "left_anti")
-    components = connected_components(links.union(_verified(rest, nodes, docs)))
+    components = linked_groups(members, tried, links, lambda pairs: _verified(pairs, nodes, docs), _may_link)
     member = described.select("doc_id", "key", F.col("n").cast("long").alias("n_shingles")).join(sets, "key", "left")
     return member.join(components, F.col("node") == F.col("id"), "left").select(
         "doc_id",
