@@ -1,7 +1,7 @@
 """SentencePiece BPE encoding and decoding by suffix-array matching.
 
-The words of a batch that are new to a worker are concatenated and indexed by
-a suffix array.  A binary search finds the range of occurrences of every
+The words of a batch are cut where no piece of the vocabulary goes on; the parts
+that are new to a worker are concatenated and indexed by a suffix array.  A binary search finds the range of occurrences of every
 vocabulary piece; these edges, sorted by where they end, are then relaxed.  A
 piece may follow another only if merging the two from single characters leaves
 them apart, which makes the one path that remains the merge order's own result.
@@ -120,17 +120,25 @@ def stay_apart(table: PieceTable, one: np.ndarray, other: np.ndarray) -> np.ndar
 
 def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     """Starts of all suffixes of ``text``, in order of their first ``depth`` symbols."""
-    rank, step = text.astype(np.int64), 1
-    order = np.argsort(rank, kind="stable")
-    while step < depth:
-        following = np.zeros_like(rank)
-        following[:-step] = rank[step:] + 1
-        key = (rank << 32) | following
-        order = np.argsort(key, kind="stable")
+    seen = np.zeros(text.max() + 1, np.int64)
+    seen[text] = 1
+    rank = np.cumsum(seen)[text]
+    # The first key holds as many symbols as fit into 63 bits.
+    bits = int(rank.max()).bit_length()
+    step = 63 // bits
+    padded, key = np.concatenate([rank, np.zeros(step, np.int64)]), np.zeros_like(rank)
+    for at in range(step):
+        key = key << bits | padded[at : at + len(text)]
+    while True:
+        order = np.argsort(key)
+        if step >= depth:
+            return order
         ranked = key[order]
-        rank[order] = np.concatenate([[0], np.cumsum(ranked[1:] != ranked[:-1])])
+        rank[order] = np.cumsum(np.concatenate([[True], ranked[1:] != ranked[:-1]]))
+        following = np.zeros_like(rank)
+        following[:-step] = rank[step:]
+        key = rank << 32 | following
         step *= 2
-    return order
 
 
 class PieceIndex:
@@ -143,6 +151,22 @@ class PieceIndex:
         self.symbols = np.zeros((len(pieces), self.lengths.max()), np.int64)
         for row, piece in enumerate(pieces):
             self.symbols[row, : len(piece)] = [ord(c) for c in piece]
+        neighbours = {(ord(a) << 32) + ord(b) for piece in table.pieces for a, b in zip(piece, piece[1:])}
+        self.neighbours = np.array(sorted(neighbours), np.int64)
+
+    def cut(self, words: list[str]) -> Iterator[tuple[str, ...]]:
+        """Parts of each word, cut between characters that are neighbours in no piece, so no merge joins them."""
+        text = "".join(words)
+        symbols = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
+        key = symbols[:-1] << 32 | symbols[1:]
+        near = self.neighbours[np.minimum(np.searchsorted(self.neighbours, key), len(self.neighbours) - 1)] == key
+        ends = np.cumsum([len(word) for word in words])
+        borders = np.union1d(np.flatnonzero(~near) + 1, np.append(ends, 0))
+        parts = [text[low:high] for low, high in zip(borders.tolist(), borders[1:].tolist())]
+        first = 0
+        for last in np.searchsorted(borders, ends).tolist():
+            yield tuple(parts[first:last])
+            first = last
 
     def occurrences(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and row number of every occurrence of every piece in ``text``."""
@@ -174,7 +198,7 @@ def _bisect(column: np.ndarray, low: np.ndarray, high: np.ndarray, wanted: np.nd
     return low
 
 
-def split_words(words: list[str], table: PieceTable, index: PieceIndex) -> list[list[int]]:
+def split_words(words: list[str], table: PieceTable, index: PieceIndex) -> list[tuple[int, ...]]:
     """Piece ids of each word; characters outside the vocabulary are given as bytes."""
     lengths = np.array([len(word) for word in words])
     starts = np.cumsum(lengths + 1) - lengths - 1
@@ -212,7 +236,7 @@ def split_words(words: list[str], table: PieceTable, index: PieceIndex) -> list[
             else:
                 ids.append(last[at])
             at = came[at]
-        out.append(ids[::-1])
+        out.append(tuple(ids[::-1]))
     return out
 
 
@@ -221,13 +245,14 @@ class PieceEncoder:
 
     def __init__(self, table: PieceTable):
         self.table, self.index = table, PieceIndex(table)
-        self.words: dict[str, list[int]] = {}
+        self.words: dict[str, tuple[int, ...]] = {}
+        self.parts: dict[str, tuple[int, ...]] = {}
         self.space = table.spaces[1]
 
     def learn(self, words: set[str]) -> None:
         """Split the words that are new, a bounded number of characters at once."""
         if len(self.words) > CACHED_WORDS:
-            self.words = {}
+            self.words, self.parts = {}, {}
         block, size = [], 0
         for word in words - self.words.keys():
             block.append(SPACE + word)
@@ -239,7 +264,12 @@ class PieceEncoder:
             self._split(block)
 
     def _split(self, block: list[str]) -> None:
-        self.words.update(zip((word[1:] for word in block), split_words(block, self.table, self.index)))
+        cut = list(self.index.cut(block))
+        new = list(set(chain.from_iterable(cut)) - self.parts.keys())
+        if new:
+            self.parts.update(zip(new, split_words(new, self.table, self.index)))
+        for word, parts in zip(block, cut):
+            self.words[word[1:]] = tuple(chain.from_iterable(map(self.parts.__getitem__, parts)))
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         """Piece ids of each text, as the library gives them without added pieces."""
