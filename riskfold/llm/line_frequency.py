@@ -82,10 +82,9 @@ def text_measures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 def document_lines(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source"
 ) -> DataFrame:
-    """One row per line with a word: doc_id, text_key, host, sketch, line, chars.
+    """One row per line with a word: doc_id, text_key, host, line, chars.
 
-    ``line`` hashes the line in lower case without white space.  ``sketch`` is
-    the smallest line hash of the document, which near copies mostly share.
+    ``line`` hashes the line in lower case without white space.
     """
     lines = F.transform(
         F.split(F.lower(without_blanks(F.col(text_col), keep="\n")), "\n"),
@@ -97,9 +96,9 @@ def document_lines(
         F.col(host_col).cast("string").alias("host"),
         F.filter(lines, lambda line: line["chars"] > 0).alias("lines"),
     )
-    return rows.select(
-        "doc_id", "text_key", "host", F.array_min("lines")["line"].alias("sketch"), F.explode("lines").alias("one")
-    ).select("doc_id", "text_key", "host", "sketch", "one.*")
+    return rows.select("doc_id", "text_key", "host", F.explode("lines").alias("one")).select(
+        "doc_id", "text_key", "host", "one.*"
+    )
 
 
 def frequent_lines(
@@ -107,11 +106,11 @@ def frequent_lines(
 ) -> DataFrame:
     """Boilerplate lines of each host: host, line, documents.
 
-    Documents are told apart by their sketch, so copies of one document, exact
-    or near, count once and do not turn its lines into boilerplate.
+    Documents are told apart by their whole text, so exact copies of one count
+    once and do not turn its lines into boilerplate.
     """
-    hosts = lines.groupBy("host").agg(F.count_distinct("sketch").alias("host_documents"))
-    counted = lines.groupBy("host", "line").agg(F.count_distinct("sketch").alias("documents"))
+    hosts = lines.groupBy("host").agg(F.count_distinct("text_key").alias("host_documents"))
+    counted = lines.groupBy("host", "line").agg(F.count_distinct("text_key").alias("documents"))
     limit = F.greatest(F.col("host_documents") * max_share, F.lit(min_documents))
     often = counted.where(F.col("documents") > min_documents)
     return often.alias("o").join(hosts.alias("h"), F.col("o.host").eqNullSafe(F.col("h.host"))).where(

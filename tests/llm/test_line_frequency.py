@@ -1,7 +1,7 @@
 import re
 from collections import Counter
 
-from riskfold.llm.line_frequency import quality_rules, text_measures
+from riskfold.llm.line_frequency import document_lines, frequent_lines, quality_rules, text_measures
 from tests.llm.rows import ODD_TEXTS, frame, prose
 
 
@@ -43,6 +43,13 @@ def test_copies_of_a_document_do_not_reject_it(spark):
     assert all(r["kept"] for r in quality_rules(frame(spark, texts)).collect())
 
 
+def test_lines_count_once_for_every_different_text(spark):
+    menu = [f"entry {i} of the menu" for i in range(40)]
+    texts = ["\n".join([f"page {i}", *menu]) for i in range(50)] * 2
+    found = frequent_lines(document_lines(frame(spark, texts))).collect()
+    assert [r["documents"] for r in found] == [50] * 40
+
+
 def test_odd_rows_and_empty_table(spark):
     rows = [(None, prose(1, 99), None), (1, None, "h"), (1, None, "h"), (2, prose(2, 99), None), (2, prose(2, 99), None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
