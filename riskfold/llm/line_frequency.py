@@ -2,8 +2,8 @@
 
 A line found in many documents of one host is boilerplate: navigation, notices,
 templates.  Such lines are removed, and a document left with too little of its
-own is rejected.  Everything is built-in functions; texts are never shuffled,
-only hashes and lengths of their lines.
+own is rejected.  Everything is built-in functions; verdicts shuffle only
+hashes and lengths of lines, and texts move only where lines are removed.
 """
 
 from __future__ import annotations
@@ -79,6 +79,11 @@ def text_measures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     )
 
 
+def _clean_lines(text: Column) -> Column:
+    """The lines of a text as they are compared: in lower case without white space."""
+    return F.split(F.lower(without_blanks(text, keep="\n")), "\n")
+
+
 def document_lines(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source"
 ) -> DataFrame:
@@ -87,7 +92,7 @@ def document_lines(
     ``line`` hashes the line in lower case without white space.
     """
     lines = F.transform(
-        F.split(F.lower(without_blanks(F.col(text_col), keep="\n")), "\n"),
+        _clean_lines(F.col(text_col)),
         lambda line: F.struct(F.xxhash64(line).alias("line"), F.length(line).alias("chars")),
     )
     rows = docs.select(
@@ -118,19 +123,8 @@ def frequent_lines(
     ).select("o.host", "line", "documents")
 
 
-def quality_rules(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source"
-) -> DataFrame:
-    """Measures and verdict of every document, one row per input row.
-
-    Returns doc_id, the measures of ``text_measures``, base_failed, kept and
-    boilerplate_share.  ``base_failed`` holds for texts with fewer than 50 words
-    or with more than half of their words in repeated windows; ``kept`` also
-    asks that half of the characters remain without boilerplate lines.
-
-    A null or blank text fails; the null host is a host of its own.  Repeated
-    rows get equal verdicts.  An empty table gives an empty result.
-    """
+def _verdicts(docs: DataFrame, id_col: str, text_col: str, host_col: str) -> DataFrame:
+    """``quality_rules`` with text_key and ``boilerplate``, the hashes of the lines to remove."""
     lines = saved(document_lines(docs, id_col, text_col, host_col), "document_lines")
     frequent = frequent_lines(lines).select(
         F.col("host").alias("f_host"), F.col("line").alias("f_line"), F.lit(True).alias("frequent")
@@ -139,7 +133,10 @@ def quality_rules(
     shares = (
         lines.join(frequent, same_line, "left")
         .groupBy(F.col("doc_id").alias("s_id"), F.col("text_key").alias("s_key"))
-        .agg((F.sum(F.when(F.col("frequent"), F.col("chars")).otherwise(0)) / F.sum("chars")).alias("share"))
+        .agg(
+            (F.sum(F.when(F.col("frequent"), F.col("chars")).otherwise(0)) / F.sum("chars")).alias("share"),
+            F.collect_set(F.when(F.col("frequent"), F.col("line"))).alias("boilerplate"),
+        )
     )
     same_text = F.col("doc_id").eqNullSafe(F.col("s_id")) & (F.col("text_key") == F.col("s_key"))
     failed = (F.col("n_words") < MIN_WORDS) | (
@@ -151,6 +148,7 @@ def quality_rules(
         .join(shares, same_text, "left")
         .select(
             "doc_id",
+            "text_key",
             "n_words",
             "word_chars",
             "n_symbols",
@@ -159,10 +157,50 @@ def quality_rules(
             failed.alias("base_failed"),
             (~failed & (removed <= 1 - MIN_REMAINING)).alias("kept"),
             removed.alias("boilerplate_share"),
+            "boilerplate",
         )
     )
 
 
+def quality_rules(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source"
+) -> DataFrame:
+    """Measures and verdict of every document, one row per input row.
+
+    Returns doc_id, the measures of ``text_measures``, base_failed, kept and
+    boilerplate_share.  ``base_failed`` holds for texts with fewer than 50 words
+    or with more than half of their words in repeated windows; ``kept`` also
+    asks that half of the characters remain without boilerplate lines.
+
+    A null or blank text fails; the null host is a host of its own.  Repeated
+    rows get equal verdicts.  An empty table gives an empty result.
+    """
+    return _verdicts(docs, id_col, text_col, host_col).drop("text_key", "boilerplate")
+
+
+def remove_frequent_lines(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source"
+) -> DataFrame:
+    """The documents that ``quality_rules`` keeps, without their boilerplate lines.
+
+    Blank lines and all other columns stay as they are.
+    """
+    kept = _verdicts(docs, id_col, text_col, host_col).where("kept").select(
+        F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("boilerplate").alias("_away")
+    )
+    same_text = F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(F.col(text_col)) == F.col("_key"))
+    own = F.zip_with(
+        F.split(F.col(text_col), "\n"),
+        _clean_lines(F.col(text_col)),
+        lambda line, clean: F.when(~F.array_contains("_away", F.xxhash64(clean)), line),
+    )
+    return (
+        docs.join(kept.dropDuplicates(["_id", "_key"]), same_text)
+        .withColumn(text_col, F.array_join(own, "\n"))
+        .select(docs.columns)
+    )
+
+
 def run_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality measures and verdicts of the whole documents table."""
     return quality_rules(read_documents(spark, data_dir))

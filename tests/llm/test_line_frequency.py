@@ -1,7 +1,13 @@
 import re
 from collections import Counter
 
-from riskfold.llm.line_frequency import document_lines, frequent_lines, quality_rules, text_measures
+from riskfold.llm.line_frequency import (
+    document_lines,
+    frequent_lines,
+    quality_rules,
+    remove_frequent_lines,
+    text_measures,
+)
 from tests.llm.rows import ODD_TEXTS, frame, prose
 
 
@@ -50,6 +56,13 @@ def test_lines_count_once_for_every_different_text(spark):
     assert [r["documents"] for r in found] == [50] * 40
 
 
+def test_kept_documents_lose_their_frequent_lines(spark):
+    own = [prose(i, 120).replace("\n", " ") for i in range(30)]
+    texts = [f"Home | About\n\n{text}\nhome |  about" for text in own] + ["Home | About\ntoo short", None]
+    rows = remove_frequent_lines(frame(spark, texts + texts[:1])).collect()
+    assert sorted((r["doc_id"], r["text"]) for r in rows) == [*((i, f"\n{text}") for i, text in enumerate(own)), (32, f"\n{own[0]}")]
+
+
 def test_odd_rows_and_empty_table(spark):
     rows = [(None, prose(1, 99), None), (1, None, "h"), (1, None, "h"), (2, prose(2, 99), None), (2, prose(2, 99), None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
