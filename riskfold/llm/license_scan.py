@@ -25,7 +25,7 @@ SHINGLE_WORDS = 3
 #: BLOCK + 1 shingles, the longest piece of a notice, lies within one window.
 BLOCK = 4
 #: One-value bands.  Even a piece of one shingle, an eighth of a window, is met
-#: with probability 1 - (7/8)^BANDS = 0.99997.
+#: with probability 1 - (7/8)^BANDS = 0.99998.
 BANDS = 80
 MIN_CONTAINMENT = 0.8
 #: Shingles handled at once, which bounds memory for very long texts.
@@ -46,9 +46,18 @@ def shingles(text: str) -> np.ndarray:
     return mixed
 
 
+def short(found: np.ndarray) -> np.ndarray:
+    """The upper half of every hash: enough to retrieve notices, at half the cost."""
+    return (found >> np.uint64(32)).astype(np.uint32)
+
+
 def window_minima(found: np.ndarray, orders: np.ndarray) -> np.ndarray:
-    """Smallest shingle hash of every window under every order: windows x orders."""
-    blocks = np.minimum.reduceat(found[:, None] ^ orders, np.arange(0, len(found), BLOCK), axis=0)
+    """Smallest shingle hash of every window under every order: windows x orders.
+
+    An order multiplies the hashes by an odd number of its own, which keeps
+    them distinct and makes each shingle the smallest equally often.
+    """
+    blocks = np.minimum.reduceat(short(found)[:, None] * orders, np.arange(0, len(found), BLOCK), axis=0)
     return np.minimum(blocks[:-1], blocks[1:]) if len(blocks) > 1 else blocks
 
 
@@ -59,13 +68,14 @@ class NoticeIndex:
         self.names = [name for name, _ in notices]
         self.shingles = [np.unique(shingles(text)) for _, text in notices]
         self.lengths = [len(shingles(text)) for _, text in notices]
-        self.orders = np.random.default_rng(7).integers(0, 1 << 63, BANDS, dtype=np.uint64)
+        self.orders = np.random.default_rng(7).integers(0, 1 << 32, BANDS, dtype=np.uint32) | np.uint32(1)
         self.notices: dict[tuple[int, int], set[int]] = {}
         self.seen = np.zeros((BANDS, 1 << 16), bool)
         for number, (_, text) in enumerate(notices):
             found = shingles(text)
+            minima = short(found)[:, None] * self.orders
             for start in range(0, max(len(found) - BLOCK, 1)):
-                for band, value in enumerate((found[start : start + BLOCK + 1, None] ^ self.orders).min(axis=0).tolist()):
+                for band, value in enumerate(minima[start : start + BLOCK + 1].min(axis=0).tolist()):
                     self.notices.setdefault((band, value), set()).add(number)
                     self.seen[band, value & 0xFFFF] = True
 
@@ -74,7 +84,7 @@ class NoticeIndex:
         out: set[int] = set()
         for start in range(0, len(found), CHUNK):
             minima = window_minima(found[start : start + CHUNK + BLOCK], self.orders)
-            window, band = np.nonzero(self.seen[np.arange(BANDS), (minima & np.uint64(0xFFFF)).astype(np.int64)])
+            window, band = np.nonzero(self.seen[np.arange(BANDS), minima & np.uint32(0xFFFF)])
             for key in set(zip(band.tolist(), minima[window, band].tolist())):
                 out |= self.notices.get(key, set())
         return out

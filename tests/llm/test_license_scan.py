@@ -3,7 +3,7 @@ import re
 import pytest
 
 from riskfold.llm.license_notices import NOTICES
-from riskfold.llm.license_scan import notice_index, scan_licenses
+from riskfold.llm.license_scan import NoticeIndex, notice_index, scan_licenses
 from tests.llm.rows import ODD_TEXTS, frame, prose
 
 
@@ -31,5 +31,12 @@ def test_changed_notices_need_most_of_their_words():
     assert notice_index().matches(" ".join(re.findall(r"\w+", notice)[::2])) == []
 
 
+def test_notices_of_three_words_are_retrieved():
+    notices = [(str(i), f"alpha{i} beta{i} gamma{i}") for i in range(400)]
+    index = NoticeIndex(notices)
+    found = [index.matches(f"{prose(i, 40)} {notice} {prose(i + 1, 40)}") for i, (_, notice) in enumerate(notices)]
+    assert [[m[0] for m in matches] for matches in found] == [[name] for name, _ in notices]
+
+
 def test_empty_table(spark):
     assert scan_licenses(frame(spark, [])).count() == 0
