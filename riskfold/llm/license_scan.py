@@ -28,6 +28,8 @@ BLOCK = 4
 #: with probability 1 - (7/8)^BANDS = 0.99998.
 BANDS = 80
 MIN_CONTAINMENT = 0.8
+#: Notices with fewer shingles name a licence and end in its version, so their end must be there.
+PASSAGE_SHINGLES = 10
 #: Shingles handled at once, which bounds memory for very long texts.
 CHUNK = 40_000
 
@@ -68,6 +70,7 @@ class NoticeIndex:
         self.names = [name for name, _ in notices]
         self.shingles = [np.unique(shingles(text)) for _, text in notices]
         self.lengths = [len(shingles(text)) for _, text in notices]
+        self.ends = [shingles(text)[-1] for _, text in notices]
         self.orders = np.random.default_rng(7).integers(0, 1 << 32, BANDS, dtype=np.uint32) | np.uint32(1)
         self.notices: dict[tuple[int, int], set[int]] = {}
         self.seen = np.zeros((BANDS, 1 << 16), bool)
@@ -78,6 +81,7 @@ class NoticeIndex:
                 for band, value in enumerate(minima[start : start + BLOCK + 1].min(axis=0).tolist()):
                     self.notices.setdefault((band, value), set()).add(number)
                     self.seen[band, value & 0xFFFF] = True
+        self.values = np.unique(np.array([value for _, value in self.notices], np.uint32))
 
     def candidates(self, found: np.ndarray) -> set[int]:
         """Notices that share a band with some window."""
@@ -85,14 +89,17 @@ class NoticeIndex:
         for start in range(0, len(found), CHUNK):
             minima = window_minima(found[start : start + CHUNK + BLOCK], self.orders)
             window, band = np.nonzero(self.seen[np.arange(BANDS), minima & np.uint32(0xFFFF)])
-            for key in set(zip(band.tolist(), minima[window, band].tolist())):
+            values = minima[window, band]
+            known = self.values[np.searchsorted(self.values, values).clip(max=len(self.values) - 1)] == values
+            for key in set(zip(band[known].tolist(), values[known].tolist())):
                 out |= self.notices.get(key, set())
         return out
 
     def matches(self, text: str | None) -> list[tuple[str, int, float]]:
         """Licence, place of its first word and containment of every notice in a text.
 
-        Where notices overlap, the one that is contained best, then the longest, counts.
+        Where notices overlap, the one with most shingles in the text counts, then the
+        one that is contained best: licences often repeat the passages of others.
         """
         found = shingles(text or "")
         hits = []
@@ -100,12 +107,14 @@ class NoticeIndex:
             places = np.flatnonzero(np.isin(found, self.shingles[number]))
             ends = np.searchsorted(places, places + self.lengths[number])
             for first, (start, end) in enumerate(zip(places.tolist(), ends.tolist())):
-                part = len(np.unique(found[places[first:end]])) / len(self.shingles[number])
-                if part >= MIN_CONTAINMENT:
-                    hits.append((-part, -self.lengths[number], start, number))
+                own = np.unique(found[places[first:end]])
+                part = len(own) / len(self.shingles[number])
+                ended = self.lengths[number] >= PASSAGE_SHINGLES or self.ends[number] in own
+                if part >= MIN_CONTAINMENT and ended:
+                    hits.append((-len(own), -part, start, number))
         taken: list[tuple[int, int, str, float]] = []
-        for part, length, start, number in sorted(hits):
-            end = start - length
+        for _, part, start, number in sorted(hits):
+            end = start + self.lengths[number]
             if all(end <= begin or start >= stop for begin, stop, *_ in taken):
                 taken.append((start, end, self.names[number], -part))
         return [(name, start, part) for start, _, name, part in sorted(taken)]

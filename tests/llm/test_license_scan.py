@@ -31,6 +31,40 @@ def test_changed_notices_need_most_of_their_words():
     assert notice_index().matches(" ".join(re.findall(r"\w+", notice)[::2])) == []
 
 
+BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
+the following conditions are met:
+* Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+disclaimer.
+* Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution.
+"""
+NAMES = """* Neither the name of the University nor the names of its contributors may be used to endorse or promote
+products derived from this software without specific prior written permission.
+"""
+GNU = """This program is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public
+License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later
+version. You should have received a copy of the GNU {}General Public License along with this program."""
+
+
+@pytest.mark.parametrize(
+    "text, names",
+    [
+        (BSD + "THIS SOFTWARE IS PROVIDED AS IS", ["BSD-2-Clause"]),
+        (BSD + NAMES + "THIS SOFTWARE IS PROVIDED AS IS", ["BSD-3-Clause"]),
+        (GNU.format("", "2", ""), ["GPL-2.0"]),
+        (GNU.format("", "3", ""), ["GPL-3.0"]),
+        (GNU.format("Affero ", "3", "Affero "), ["AGPL-3.0"]),
+        (GNU.format("Lesser ", "2.1", "Lesser "), ["LGPL-2.1"]),
+        ("It is licensed under the Apache License 2.0.", ["Apache-2.0"]),
+        ("// SPDX-License-Identifier: BSL-1.0", ["BSL-1.0"]),
+        ("This is free and unencumbered software released into the public domain.", ["Unlicense"]),
+        ("See the text of the GNU General Public License for details.", []),
+    ],
+)
+def test_usual_wordings_name_the_right_licence(text, names):
+    assert [m[0] for m in notice_index().matches(text)] == names
+
+
 def test_notices_of_three_words_are_retrieved():
     notices = [(str(i), f"alpha{i} beta{i} gamma{i}") for i in range(400)]
     index = NoticeIndex(notices)
