@@ -19,7 +19,7 @@ TEMPERATURE = 0.7
 SEED = 17
 #: Sources up to this number are broadcast with their rates (some 100 bytes each).
 MAX_BROADCAST_SOURCES = 50_000
-#: exp(-rate) is 0 in double precision from about 745 on.
+#: exp(-rate) is 0 in double precision from about 745 on; higher rates are drawn in parts.
 MAX_RATE = 700
 
 
@@ -64,7 +64,7 @@ def unit_draw(*cols: Column) -> Column:
 
 
 def poisson_inverse(draw: Column, rate: Column) -> Column:
-    """Smallest k whose Poisson distribution function exceeds ``draw``.
+    """Smallest k whose Poisson distribution function exceeds ``draw``, for rates up to ``MAX_RATE``.
 
     Terms are summed up to rate + 12 * sqrt(rate) + 20; what lies beyond is
     less than a double can tell from 1.
@@ -81,9 +81,20 @@ def poisson_inverse(draw: Column, rate: Column) -> Column:
         )
 
     start = F.struct(F.lit(0.0).alias("term"), F.lit(0.0).alias("total"), F.lit(0).alias("k"))
-    too_high = F.raise_error(F.lit(f"a source's repetition rate exceeds {MAX_RATE}")).cast("int")
     count = F.aggregate(F.sequence(F.lit(0), last), start, add, lambda state: state["k"])
-    return F.when(rate <= 0, 0).when(rate > MAX_RATE, too_high).otherwise(count)
+    return F.when(rate <= 0, 0).otherwise(count)
+
+
+def poisson_copies(key: Column, rate: Column) -> Column:
+    """A Poisson count with mean ``rate`` that the key decides.
+
+    The sum of Poisson counts is one too, so a rate above ``MAX_RATE`` is split
+    into equal parts, each with a draw of its own.
+    """
+    parts = F.ceil(rate / MAX_RATE).cast("int")
+    counts = F.transform(F.sequence(F.lit(1), parts), lambda part: poisson_inverse(unit_draw(key, part), rate / parts))
+    total = F.aggregate(counts, F.lit(0), lambda one, other: one + other)
+    return F.when(rate > MAX_RATE, total).otherwise(poisson_inverse(unit_draw(key), rate))
 
 
 def mix_sources(
@@ -115,7 +126,7 @@ def mix_sources(
     )
     copies = (
         rows.join(F.broadcast(rates) if small else rates, F.col("_source").eqNullSafe(F.col("_rate_source")))
-        .withColumn("_copies", poisson_inverse(unit_draw(F.col("_key")), F.col("_rate")))
+        .withColumn("_copies", poisson_copies(F.col("_key"), F.col("_rate")))
         .where(F.col("_copies") > 0)
         .select("_row", "_key", F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("copy"))
     )

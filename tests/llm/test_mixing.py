@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from riskfold.llm.mixing import mix_sources, poisson_inverse, source_rates
+from riskfold.llm.mixing import mix_sources, poisson_copies, poisson_inverse, source_rates
 from tests.llm.rows import ODD_TEXTS, frame
 
 
@@ -26,6 +26,13 @@ def test_inverse_matches_a_direct_sum(spark):
     assert [r["k"] for r in got.collect()] == [inverse(*row) for row in rows]
 
 
+def test_high_rates_are_drawn_in_parts(spark):
+    counts = spark.range(400).select(poisson_copies(F.xxhash64("id"), F.lit(2500.0)).alias("k"))
+    mean, deviation = counts.agg(F.mean("k"), F.stddev("k")).first()
+    assert mean == pytest.approx(2500, abs=10)
+    assert deviation == pytest.approx(50, rel=0.15)
+
+
 def documents(spark):
     rows = [(i, "word " * (1 + i % 7), "big" if i % 4 else "small") for i in range(8000)]
     return spark.createDataFrame(rows, "doc_id long, text string, source string")
