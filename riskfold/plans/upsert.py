@@ -1,203 +1,77 @@
-"""Maintain the stored customer aggregates by merging delivery batches.
+"""Stored customer aggregates that grow by deliveries, and their history.
 
-The stored table keeps mergeable statistics per customer -- counts, sums and
-the sum of squared deviations of Amount (combined with Chan's parallel
-formula), counts and sums of Value, and the transaction count -- so a batch
-merges without re-reading history.  A commit merges the pending units (one
-``BatchId`` each, taken in ``BatchId`` order) into a new version of the
-table, keyed by ``CustomerId``: new customers are inserted, existing ones
-updated, others copied unchanged.  Only after the version is written are
-the units recorded, with the version's path, in an append-only log; a unit
-already in the log is skipped, so reruns after a stop change nothing.
-
-Each commit rewrites the stored table once, so pending units are grouped
-into one commit (``units_per_commit`` bounds the group): replaying a backlog
-of deliveries costs one rewrite, not one per delivery.  The merged
-statistics do not depend on how units are grouped (up to rounding).
+Each delivery adds one row for each customer that it touches, with counts and
+sums that merge.  The aggregates as of any delivery are these rows added up, so
+a delivery never rewrites other customers and no earlier state is lost.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskfold.operators.customers import AGGREGATE_COLUMNS
 from riskfold.plans.tables import transaction_log
 from riskfold.session import output_path
-from riskfold.sources.transactions import clean_amount, count_source
-
-_STATS = ("n_amount", "sum_amount", "m2_amount", "n_value", "sum_value", "n_tx")
-
-
-def batch_statistics(tx: DataFrame) -> DataFrame:
-    """Mergeable per-customer statistics of one unit of transactions."""
-    amount = clean_amount(tx)
-    value = clean_amount(tx, "Value")
-    src = count_source(tx)
-    counted = amount if src == "Amount" else F.col(src)
-    stats = tx.where(F.col("CustomerId").isNotNull()).groupBy("CustomerId").agg(
-        F.count(amount).alias("n_amount"),
-        F.coalesce(F.sum(amount), F.lit(0.0)).alias("sum_amount"),
-        F.coalesce(F.var_pop(amount) * F.count(amount), F.lit(0.0)).alias("m2_amount"),
-        F.count(value).alias("n_value"),
-        F.coalesce(F.sum(value), F.lit(0)).cast("bigint").alias("sum_value"),
-        F.count(counted).alias("n_tx"),
-    )
-    return stats
-
-
-def merge_statistics(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Combine two statistic tables by customer (full outer join)."""
-    a, b = stored.alias("a"), batch.alias("b")
-    joined = a.join(b, F.col("a.CustomerId") == F.col("b.CustomerId"), "full_outer")
-    na = F.coalesce(F.col("a.n_amount"), F.lit(0))
-    nb = F.coalesce(F.col("b.n_amount"), F.lit(0))
-    sa = F.coalesce(F.col("a.sum_amount"), F.lit(0.0))
-    sb = F.coalesce(F.col("b.sum_amount"), F.lit(0.0))
-    n = na + nb
-    delta = F.when((na > 0) & (nb > 0), sb / nb - sa / na).otherwise(F.lit(0.0))
-    m2 = (
-        F.coalesce(F.col("a.m2_amount"), F.lit(0.0))
-        + F.coalesce(F.col("b.m2_amount"), F.lit(0.0))
-        + F.when(n > 0, delta * delta * na * nb / n).otherwise(F.lit(0.0))
+from riskfold.sources.delivery_store import DeliveryStore, in_delivery_order, moments, running_moments
+from riskfold.sources.transactions import clean_amount, count_source, validate_columns
+
+
+def delivery_statistics(tx: DataFrame) -> DataFrame:
+    """Mergeable statistics of every customer in each delivery."""
+    validate_columns(tx, {"BatchId", "CustomerId", "Amount", "Value"})
+    amount, value = clean_amount(tx), clean_amount(tx, "Value")
+    counted = amount if count_source(tx) == "Amount" else F.col(count_source(tx))
+    return (
+        tx.where(F.col("CustomerId").isNotNull())
+        .groupBy("BatchId", "CustomerId")
+        .agg(
+            *moments(amount, "amount"),
+            F.count(value).alias("n_value"),
+            F.coalesce(F.sum(value), F.lit(0)).cast("bigint").alias("sum_value"),
+            F.count(counted).alias("n_tx"),
+        )
     )
 
-    def add(c, zero):
-        return (F.coalesce(F.col(f"a.{c}"), F.lit(zero)) + F.coalesce(F.col(f"b.{c}"), F.lit(zero))).alias(c)
 
-    return joined.select(
-        F.coalesce(F.col("a.CustomerId"), F.col("b.CustomerId")).alias("CustomerId"),
-        n.alias("n_amount"),
-        (sa + sb).alias("sum_amount"),
-        m2.alias("m2_amount"),
-        add("n_value", 0),
-        add("sum_value", 0).cast("bigint").alias("sum_value"),
-        add("n_tx", 0),
+def aggregates_history(statistics: DataFrame) -> DataFrame:
+    """Aggregates of each customer as of each delivery that touched it, with that BatchId."""
+    so_far = in_delivery_order("CustomerId")
+    added = running_moments(statistics, "amount", so_far).withColumns(
+        {c: F.sum(c).over(so_far) for c in ("n_value", "sum_value", "n_tx")}
     )
-
-
-def aggregates_view(stats: DataFrame) -> DataFrame:
-    """The customer aggregates columns computed from stored statistics."""
-    n, s = F.col("n_amount"), F.col("sum_amount")
-    return stats.select(
+    n, total = F.col("n_amount"), F.col("sum_amount")
+    return added.select(
+        "BatchId",
         "CustomerId",
-        F.col("sum_amount").cast("double").alias("total_amount"),
-        F.when(n > 0, s / n).alias("avg_amount"),
-        F.col("n_tx").cast("bigint").alias("transaction_count"),
-        F.when(n > 1, F.sqrt(F.greatest(F.col("m2_amount"), F.lit(0.0)) / (n - 1))).otherwise(F.lit(0.0)).alias("std_amount"),
-        F.col("sum_value").cast("bigint").alias("total_value"),
+        total.alias("total_amount"),
+        F.when(n > 0, total / n).alias("avg_amount"),
+        F.col("n_tx").alias("transaction_count"),
+        F.when(n > 1, F.sqrt(F.col("m2_amount") / (n - 1))).otherwise(0.0).alias("std_amount"),
+        F.col("sum_value").alias("total_value"),
         F.when(F.col("n_value") > 0, F.col("sum_value") / F.col("n_value")).alias("avg_value"),
-    ).select("CustomerId", *AGGREGATE_COLUMNS)
-
-
-def _empty_stats(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(
-        [],
-        "CustomerId string, n_amount bigint, sum_amount double, m2_amount double, "
-        "n_value bigint, sum_value bigint, n_tx bigint",
     )
 
 
-def applied_log(spark: SparkSession, store: str) -> DataFrame | None:
-    """The log of applied units; None only when there isn't one yet."""
-    try:
-        return spark.read.parquet(f"{store}/applied")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-
-
-def _log_state(spark: SparkSession, store: str) -> tuple[set, int, str | None]:
-    """(applied batch ids, next sequence number, current version path)."""
-    log = applied_log(spark, store)
-    if log is None:
-        return set(), 0, None
-    rows = log.collect()  # one row per applied unit
-    if not rows:
-        return set(), 0, None
-    last = max(rows, key=lambda r: r["seq"])
-    return {r["BatchId"] for r in rows}, last["seq"] + 1, last["version"]
-
+def aggregates_as_of(store: DeliveryStore, delivery: str | None = None) -> DataFrame:
+    """One row per customer: the aggregates after ``delivery``, by default after all of them."""
+    statistics = store.summaries()
+    if delivery is not None:
+        statistics = statistics.where(F.col("BatchId") <= delivery)
+    last = F.lead("BatchId").over(in_delivery_order("CustomerId").rowsBetween(1, 1)).isNull()
+    history = aggregates_history(statistics).withColumn("_last", last)
+    return history.where("_last").select("CustomerId", *AGGREGATE_COLUMNS)
 
-def current_version(spark: SparkSession, store: str) -> str | None:
-    return _log_state(spark, store)[2]
 
-
-class UnitLog:
-    """The store's append-only log of applied units, read once per run."""
-
-    def __init__(self, spark: SparkSession, store: str) -> None:
-        self.spark, self.store = spark, store
-        self.applied, self.next_seq, self.version = _log_state(spark, store)
-
-    def record(self, batch_ids: list[str], version: str) -> None:
-        seq = self.next_seq
-        rows = [(seq, bid, version) for bid in batch_ids]
-        self.spark.createDataFrame(rows, "seq long, BatchId string, version string").write.mode(
-            "append"
-        ).parquet(f"{self.store}/applied")
-        self.applied.update(batch_ids)
-        self.next_seq = seq + 1
-        self.version = version
-
-
-def apply_units(
-    spark: SparkSession,
-    store: str,
-    batch_ids: list[str],
-    rows: DataFrame,
-    log: UnitLog | None = None,
-) -> list[str]:
-    """Merge the not-yet-applied units among ``batch_ids`` into the store in
-    one commit.  ``rows`` holds (at least) those units' transactions.
-
-    The units' statistics come straight from their rows (Spark's stable
-    variance), and merge into the stored ones with Chan's pairwise formula.
-    Returns the ids applied.
-    """
-    log = log or UnitLog(spark, store)
-    pending = [b for b in batch_ids if b not in log.applied]
-    if not pending:
-        return []
-    stored = _empty_stats(spark) if log.version is None else spark.read.parquet(log.version)
-    incoming = batch_statistics(rows.where(F.col("BatchId").isin(pending)))
-    merged = merge_statistics(stored, incoming)
-    version = f"{store}/versions/v{log.next_seq:08d}"
-    # The version folder belongs to this store; a rerun after a stop
-    # replaces its own partial write.
-    merged.write.mode("overwrite").parquet(version)
-    # Recorded after the data is written: a stop in between re-runs the units.
-    log.record(pending, version)
-    return pending
-
-
-def apply_unit(
-    spark: SparkSession, store: str, batch_id: str, rows: DataFrame, log: UnitLog | None = None
-) -> bool:
-    """Merge one unit into the store; False when it was already applied."""
-    return bool(apply_units(spark, store, [batch_id], rows, log))
-
-
-def upsert_batches(tx: DataFrame, store: str, *, units_per_commit: int = 1) -> DataFrame:
-    """Apply every ``BatchId`` unit of ``tx`` in order; return the stored aggregates.
-
-    Every unit is merged into the stored rows by a commit of its own, unless
-    ``units_per_commit`` lets a backlog be merged in larger steps.
-    """
-    spark = tx.sparkSession
-    batch_ids = sorted(
-        r[0] for r in tx.select("BatchId").distinct().collect()
-    )  # one row per delivery batch
-    log = UnitLog(spark, store)
-    pending = [b for b in batch_ids if b not in log.applied]
-    for start in range(0, len(pending), units_per_commit):
-        apply_units(spark, store, pending[start : start + units_per_commit], tx, log)
-    stats = _empty_stats(spark) if log.version is None else spark.read.parquet(log.version)
-    return aggregates_view(stats)
+def run_customer_aggregates_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add every delivery of the transaction table to a fresh store; return the stored aggregates."""
+    store = DeliveryStore(spark, output_path(spark, "aggregates_store"))
+    store.add(transaction_log(spark, data_dir), delivery_statistics)
+    return aggregates_as_of(store)
 
 
-def run_customer_aggregates_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay every delivery batch of the transaction table into a fresh store."""
-    return upsert_batches(transaction_log(spark, data_dir), output_path(spark, "aggregates_store"))
+def run_customer_aggregates_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add every delivery of the transaction table to a fresh store; return every state it can be read at."""
+    store = DeliveryStore(spark, output_path(spark, "aggregates_store"))
+    store.add(transaction_log(spark, data_dir), delivery_statistics)
+    return aggregates_history(store.summaries())

@@ -4,21 +4,26 @@ A streaming aggregation keeps, per customer (the NULL customer included, as
 its rows move the snapshot), the latest event time, the transaction count and
 the value sum in the state store.  Each micro-batch emits only the customers
 it changed ("update" mode); ``foreachBatch`` writes them under the batch id,
-overwriting on a replay, so a restart never counts a row twice.  The current
-table is the latest emitted row per customer; recency is computed at read
+overwriting on a replay, so a restart never counts a row twice.  Every few
+batches the latest rows are saved as a snapshot, so a reader needs only the
+newest one and the updates after it, however long the stream has run.  Recency is computed at read
 time against the snapshot (latest time over all rows + 24 hours), so the
 snapshot moves as later times arrive and late rows count like any other.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskfold.operators.customers import recency_days
-from riskfold.sources.transactions import TRANSACTION_SCHEMA, clean_amount, with_event_time
+from riskfold.sources.transactions import TRANSACTION_SCHEMA, clean_amount, validate_columns, with_event_time
 from riskfold.streaming.source import stream_source
 
+#: Micro-batches between two snapshots of the state.
+SNAPSHOT_EVERY = 20
+
 
 def rfm_state_updates(transactions: DataFrame) -> DataFrame:
     """Streaming aggregate: ``CustomerId, last_time, frequency, monetary``."""
@@ -30,11 +35,26 @@ def rfm_state_updates(transactions: DataFrame) -> DataFrame:
     )
 
 
-def current_rfm(updates_dir: str, spark: SparkSession) -> DataFrame:
-    """Resolve the latest state row per customer and compute RFM."""
-    rows = spark.read.parquet(updates_dir)
+def _latest_state(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Latest row per customer: the newest snapshot with the updates after it."""
+    updates = spark.read.parquet(f"{state_dir}/updates")
+    try:
+        snapshots = spark.read.parquet(f"{state_dir}/snapshots")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        rows = updates
+    else:
+        newest = snapshots.agg(F.max("batch_id")).first()[0]
+        # Both filters are on the folders' names, so older files are not read.
+        rows = snapshots.where(F.col("batch_id") == newest).unionByName(updates.where(F.col("batch_id") > newest))
     latest = Window.partitionBy("CustomerId").orderBy(F.desc("batch_id"))
-    state = rows.withColumn("_r", F.row_number().over(latest)).where("_r = 1").drop("_r")
+    return rows.withColumn("_r", F.row_number().over(latest)).where("_r = 1").drop("_r")
+
+
+def current_rfm(state_dir: str, spark: SparkSession) -> DataFrame:
+    """Recency, frequency and monetary value per customer from the state in ``state_dir``."""
+    state = _latest_state(spark, state_dir)
     snap = state.agg((F.max("last_time") + F.expr("INTERVAL 24 HOURS")).alias("_snapshot"))
     return (
         state.crossJoin(F.broadcast(snap))  # one row
@@ -51,7 +71,7 @@ def current_rfm(updates_dir: str, spark: SparkSession) -> DataFrame:
 def start_rfm_stream(
     spark: SparkSession,
     source: str,
-    updates_dir: str,
+    state_dir: str,
     checkpoint: str,
     *,
     file_glob: str = "*.parquet",
@@ -67,7 +87,10 @@ def start_rfm_stream(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # The folder name carries the batch id; a replay overwrites it.
-        batch.write.mode("overwrite").parquet(f"{updates_dir}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{state_dir}/updates/batch_id={batch_id}")
+        if batch_id % SNAPSHOT_EVERY == SNAPSHOT_EVERY - 1:
+            state = _latest_state(batch.sparkSession, state_dir).drop("batch_id")
+            state.write.mode("overwrite").parquet(f"{state_dir}/snapshots/batch_id={batch_id}")
 
     writer = (
         rfm_state_updates(stream)
@@ -84,9 +107,11 @@ def run_rfm_stream(
 ) -> DataFrame:
     """Stream the transaction files of folder ``source`` to completion and
     return the current RFM table."""
-    updates, checkpoint = f"{out_dir}/updates", f"{out_dir}/checkpoint"
-    start_rfm_stream(spark, source, updates, checkpoint, file_glob=file_glob).awaitTermination()
-    return current_rfm(updates, spark)
+    # A stream gives columns that its files lack as NULL, so their schema is checked before.
+    validate_columns(spark.read.option("pathGlobFilter", file_glob).parquet(source))
+    state, checkpoint = f"{out_dir}/state", f"{out_dir}/checkpoint"
+    start_rfm_stream(spark, source, state, checkpoint, file_glob=file_glob).awaitTermination()
+    return current_rfm(state, spark)
 
 
 def run_incremental_rfm_stream(spark: SparkSession, data_dir: str) -> DataFrame:

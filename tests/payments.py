@@ -1,4 +1,4 @@
-"""Small hand-built tables for the unit tests."""
+"""Made-up payments for the unit tests, each customer showing one habit."""
 
 from pyspark.sql import SparkSession
 
@@ -7,15 +7,13 @@ TX_SCHEMA = (
     "TransactionStartTime string, ProductCategory string, ChannelId string"
 )
 
-# Six transactions of four customers; C3 stopped paying in June.
-BASIC_ROWS = [
-    ("T1", "C1", 120, 125, "2023-11-05T10:20:00Z", "transport", "pos"),
-    ("T2", "C1", -20, 20, "2023-12-24T07:00:00Z", "airtime", "app"),
-    ("T3", "C2", 900, 910, "2023-12-28T18:45:00Z", "rent", "bank"),
-    ("T4", "C2", 40, 40, "2023-12-30T18:45:00Z", "fuel", "pos"),
-    ("T5", "C3", 15, 15, "2023-06-02T09:30:00Z", "airtime", "app"),
-    ("T6", "C4", 7000, 7100, "2023-12-31T12:00:00Z", "rent", "bank"),
-]
+# Customer: day and amount of every payment.  A refund is negative.
+HABITS = {
+    "regular": [("2024-05-06", 10), ("2024-05-13", 20), ("2024-05-20", 30), ("2024-05-27", 40), ("2024-06-03", 50)],
+    "refunded": [("2024-05-20", 80), ("2024-05-21", -80)],
+    "lapsed": [("2024-01-15", 25)],
+    "newcomer": [("2024-06-08", 60), ("2024-06-09", 60)],
+}
 
 DIRTY_SCHEMA = (
     "TransactionId string, CustomerId string, Amount double, Value long, "
@@ -31,8 +29,14 @@ DIRTY_ROWS = [
 ]
 
 
-def basic(spark: SparkSession):
-    return spark.createDataFrame(BASIC_ROWS, TX_SCHEMA)
+def payments(spark: SparkSession):
+    """Payments at 08:30 UTC; ids are the customer with the payment's number."""
+    rows = [
+        (f"{customer}-{i}", customer, amount, abs(amount), f"{day}T08:30:00Z", "food", "web")
+        for customer, paid in HABITS.items()
+        for i, (day, amount) in enumerate(paid, 1)
+    ]
+    return spark.createDataFrame(rows, TX_SCHEMA)
 
 
 def dirty(spark: SparkSession):

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from fixtures import basic, by_key, dirty
+from payments import by_key, dirty, payments
 from riskfold.operators import customers as cust
 from riskfold.sources.transactions import datetime_features, validate_columns, validated_transactions
 
@@ -20,25 +20,25 @@ def test_datetime_parts_in_utc(spark):
     assert (e1.transaction_hour, e1.transaction_day, e1.transaction_month, e1.transaction_year) == (22, 31, 12, 2023)
     junk = [r for r in rows if r.TransactionId == "E3"][0]
     assert junk.transaction_hour is None and junk.transaction_year is None
-    first = datetime_features(basic(spark)).where("TransactionId = 'T1'").first()
-    assert first.transaction_hour == 10
+    first = datetime_features(payments(spark)).where("TransactionId = 'lapsed-1'").first()
+    assert (first.transaction_hour, first.transaction_month) == (8, 1)
 
 
-def test_aggregates_basic(spark):
-    got = by_key(cust.customer_aggregates(basic(spark)))
-    assert got["C1"]["total_amount"] == 100 and got["C1"]["transaction_count"] == 2
-    assert got["C1"]["std_amount"] == pytest.approx(98.994949, rel=1e-6)
-    assert got["C3"]["std_amount"] == 0.0
-    assert got["C2"]["avg_amount"] == pytest.approx(470)
+def test_aggregates_show_each_habit(spark):
+    got = by_key(cust.customer_aggregates(payments(spark)))
+    assert (got["regular"]["total_amount"], got["regular"]["avg_amount"], got["regular"]["transaction_count"]) == (150, 30, 5)
+    assert got["regular"]["std_amount"] == pytest.approx(250**0.5)
+    assert (got["refunded"]["total_amount"], got["refunded"]["total_value"]) == (0, 160)
+    assert got["lapsed"]["std_amount"] == got["newcomer"]["std_amount"] == 0.0
     assert len(got) == 4
 
 
 def test_rfm_default_and_fixed_snapshot(spark):
-    got = by_key(cust.rfm(basic(spark)))
-    assert {k: v["recency"] for k, v in got.items()} == {"C1": 8, "C2": 1, "C3": 213, "C4": 1}
-    assert got["C1"]["frequency"] == 2 and got["C1"]["monetary"] == 145
-    fixed = by_key(cust.rfm(basic(spark), snapshot="2024-01-05T00:00:00"))
-    assert {k: v["recency"] for k, v in fixed.items()} == {"C1": 11, "C2": 5, "C3": 216, "C4": 4}
+    got = by_key(cust.rfm(payments(spark)))
+    assert {k: v["recency"] for k, v in got.items()} == {"regular": 7, "refunded": 20, "lapsed": 147, "newcomer": 1}
+    assert got["refunded"]["frequency"] == 2 and got["refunded"]["monetary"] == 160
+    fixed = by_key(cust.rfm(payments(spark), snapshot="2024-06-30T00:00:00"))
+    assert {k: v["recency"] for k, v in fixed.items()} == {"regular": 26, "refunded": 39, "lapsed": 166, "newcomer": 20}
 
 
 def test_rfm_negative_recency_is_floored(spark):
@@ -88,10 +88,10 @@ def test_modes_ties_go_to_smallest_and_types_kept(spark):
 
 
 def test_modeling_columns_come_from_one_aggregation(spark):
-    fixed = cust.customer_table(basic(spark), snapshot="2024-01-05T00:00:00")
+    fixed = cust.customer_table(payments(spark), snapshot="2024-06-30T00:00:00")
     assert fixed._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
     # With the default snapshot the grouped table is saved once and read back.
-    default = cust.customer_table(basic(spark))
+    default = cust.customer_table(payments(spark))
     assert default._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") <= 1
 
 

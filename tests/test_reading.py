@@ -1,11 +1,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from fixtures import by_key
+from payments import by_key
 from riskfold.functions.columns import column_type_split
 from riskfold.plans.customers import run_rfm, run_validated_transactions
 from riskfold.plans.tables import transaction_log
-from riskfold.plans.upsert import applied_log
+from riskfold.sources.delivery_store import DeliveryStore
 from riskfold.sources.transactions import read_transactions
 from riskfold.streaming.rfm import run_incremental_rfm_stream
 
@@ -39,8 +39,10 @@ def test_csv_files_keep_their_own_column_order(spark, tmp_path):
 
 
 def test_only_a_missing_log_counts_as_empty(spark, tmp_path):
-    assert applied_log(spark, str(tmp_path / "none")) is None
-    (tmp_path / "applied").mkdir()
-    (tmp_path / "applied" / "part-0.parquet").write_text("not a table")
-    with pytest.raises(Exception):
-        applied_log(spark, str(tmp_path)).collect()
+    store = DeliveryStore(spark, str(tmp_path))
+    with pytest.raises(LookupError):
+        store.summaries()
+    (tmp_path / "log").mkdir()
+    (tmp_path / "log" / "part-0.parquet").write_text("not a table")
+    with pytest.raises(Exception, match="part-0"):
+        store.summaries()

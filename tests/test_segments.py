@@ -1,24 +1,22 @@
 import pytest
 from pyspark.sql import functions as F
 
-from fixtures import basic, by_key
+from payments import by_key, payments
 from riskfold.operators import customers as cust
 from riskfold.operators import segments as seg
 
 
-def test_kmeans_flags_only_the_stale_customer(spark):
-    rfm = cust.rfm(basic(spark))
+def test_kmeans_flags_only_the_lapsed_customer(spark):
+    rfm = cust.rfm(payments(spark))
     labelled = seg.high_risk_label(seg.rfm_kmeans(rfm))
     got = by_key(labelled)
-    assert {k: v["is_high_risk"] for k, v in got.items()} == {"C1": 0, "C2": 0, "C3": 1, "C4": 0}
-    # Renumbered by mean recency descending: the stale customer is cluster 0.
-    assert got["C3"]["risk_cluster"] == 0
-    assert got["C1"]["risk_cluster"] == got["C2"]["risk_cluster"] == 1
-    assert got["C4"]["risk_cluster"] == 2
+    assert {k: v["is_high_risk"] for k, v in got.items()} == {"regular": 0, "refunded": 0, "lapsed": 1, "newcomer": 0}
+    # Clusters are numbered by mean recency, the stalest first.
+    assert {k: v["risk_cluster"] for k, v in got.items()} == {"lapsed": 0, "refunded": 1, "newcomer": 1, "regular": 2}
 
 
 def test_kmeans_needs_k_customers(spark):
-    rfm = cust.rfm(basic(spark)).where(F.col("CustomerId").isin("C1", "C2"))
+    rfm = cust.rfm(payments(spark)).where(F.col("CustomerId").isin("regular", "lapsed"))
     with pytest.raises(ValueError, match="at least 3"):
         seg.rfm_kmeans(rfm)
 

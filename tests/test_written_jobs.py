@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from riskfold.plans import customers, modeling, profiles
@@ -25,14 +26,14 @@ def test_profile_report_sections_match_the_profiles(spark, tiny_dir, tmp_path):
 
 
 def test_fraud_by_segment_accounts_for_every_customer(spark):
-    from fixtures import basic
+    from payments import payments
 
-    tx = basic(spark).withColumn("FraudResult", (F.col("TransactionId").isin("T2", "T5")).cast("long"))
+    tx = payments(spark).withColumn("FraudResult", (F.col("TransactionId").isin("lapsed-1", "regular-2")).cast("long"))
     labelled = spark.createDataFrame(
-        [("C1", 1, 0), ("C2", 1, 0), ("C3", 0, 1), ("C4", 2, 0)],
+        [("regular", 1, 0), ("refunded", 1, 0), ("lapsed", 0, 1), ("newcomer", 2, 0)],
         "CustomerId string, risk_cluster int, is_high_risk int",
     )
     rows = {r.risk_cluster: r for r in modeling.fraud_by_segment(tx, labelled).collect()}
     assert (rows[0].customers, rows[0].transactions, rows[0].fraud_transactions, rows[0].fraud_rate) == (1, 1, 1, 1.0)
-    assert (rows[1].customers, rows[1].transactions, rows[1].fraud_transactions) == (2, 4, 1)
-    assert rows[1].fraud_rate == 0.25 and rows[2].fraud_transactions == 0 and rows[0].is_high_risk == 1
+    assert (rows[1].customers, rows[1].transactions, rows[1].fraud_transactions) == (2, 7, 1)
+    assert rows[1].fraud_rate == pytest.approx(1 / 7) and rows[2].fraud_transactions == 0 and rows[0].is_high_risk == 1
