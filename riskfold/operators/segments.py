@@ -158,6 +158,15 @@ def high_risk_label(labelled: DataFrame, cluster_col: str = "risk_cluster") -> D
     )
 
 
+def join_customer_labels(aggregates: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Every row of ``aggregates`` with its customer's frequency, monetary, recency, risk_cluster and is_high_risk.
+
+    Customers without a label keep NULL there; ids match by their exact text.
+    """
+    labels = labelled.select("CustomerId", "frequency", "monetary", "recency", "risk_cluster", "is_high_risk")
+    return aggregates.join(labels, "CustomerId", "left")
+
+
 def class_balance(labelled: DataFrame, label_col: str = "is_high_risk") -> DataFrame:
     """Customers per label value, number of classes, and whether stratifying is possible."""
     counts = labelled.groupBy(label_col).agg(F.count(F.lit(1)).alias("customers"))

@@ -267,21 +267,39 @@ def grid_search_cv(folds: DataFrame, families: Sequence[str] = FAMILIES) -> Data
     )
 
 
-def model_roundtrip(labelled: DataFrame, model_dir: str) -> DataFrame:
-    """Fit preprocessing + weighted logistic regression (C = 1) on all rows, save
-    it, reload it, and score every row with both models."""
+def save_logistic_model(labelled: DataFrame, out_dir: str) -> None:
+    """Fit preprocessing + weighted logistic regression (C = 1) on all rows.
+
+    Writes ``model`` and, scored by the model as fitted, ``scores`` under
+    ``out_dir``, beside the unlabelled ``customers``.
+    """
     pre, vectors, wsum = _prepared(labelled)
     try:
         model = fit_pipeline(pre, vectors, wsum, "logistic_regression", {"C": 1.0})
     finally:
         vectors.unpersist()
-    model.write().save(model_dir)
-    reloaded = PipelineModel.load(model_dir)
-    first = positive_probability(model, labelled, ["CustomerId"])
-    second = positive_probability(reloaded, labelled, ["CustomerId"]).withColumnRenamed(
-        "probability", "reloaded_probability"
-    )
-    return first.join(second, "CustomerId")
+    model.write().save(f"{out_dir}/model")
+    positive_probability(model, labelled, ["CustomerId"]).write.parquet(f"{out_dir}/scores")
+    labelled.drop("label").write.parquet(f"{out_dir}/customers")
+
+
+def score_with_saved_model(spark: SparkSession, model_dir: str, customers: str, out_path: str) -> None:
+    """Job of its own: load a model, score a stored customer table and write the probabilities."""
+    scored = positive_probability(PipelineModel.load(model_dir), spark.read.parquet(customers), ["CustomerId"])
+    scored.write.parquet(out_path)
+
+
+def model_roundtrip(labelled: DataFrame, out_dir: str) -> DataFrame:
+    """Probabilities of the model as fitted and as a separate job gives them after loading it.
+
+    That job runs in a session of its own and knows the model and the customers
+    by their folders only.
+    """
+    spark = labelled.sparkSession
+    save_logistic_model(labelled, out_dir)
+    score_with_saved_model(spark.newSession(), f"{out_dir}/model", f"{out_dir}/customers", f"{out_dir}/reloaded")
+    reloaded = spark.read.parquet(f"{out_dir}/reloaded").withColumnRenamed("probability", "reloaded_probability")
+    return spark.read.parquet(f"{out_dir}/scores").join(reloaded, "CustomerId")
 
 
 RESULTS_SCHEMA = T.StructType(

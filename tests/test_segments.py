@@ -56,6 +56,18 @@ def test_high_risk_tie_goes_to_lowest_cluster(spark):
     assert [got[k]["is_high_risk"] for k in "abc"] == [1, 0, 0]
 
 
+def test_labels_join_every_customer_once(spark):
+    aggregates = cust.customer_aggregates(payments(spark))
+    labels = [("regular", 7, 5, 150, 2, 0), ("lapsed", 147, 1, 25, 0, 1), ("Refunded", 1, 1, 1, 1, 0)]
+    columns = "CustomerId string, recency long, frequency long, monetary long, risk_cluster int, is_high_risk int"
+    joined = seg.join_customer_labels(aggregates, spark.createDataFrame(labels, columns))
+    assert joined.columns == [*aggregates.columns, "frequency", "monetary", "recency", "risk_cluster", "is_high_risk"]
+    got = by_key(joined)
+    assert set(got) == {"regular", "refunded", "lapsed", "newcomer"} and joined.count() == 4
+    assert (got["lapsed"]["is_high_risk"], got["lapsed"]["total_amount"]) == (1, 25)
+    assert got["refunded"]["is_high_risk"] is None
+
+
 def test_class_balance(spark):
     df = spark.createDataFrame([("a", 1), ("b", 0), ("c", 0)], "CustomerId string, is_high_risk int")
     got = {r.is_high_risk: r for r in seg.class_balance(df).collect()}

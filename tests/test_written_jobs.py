@@ -11,6 +11,15 @@ def test_csv_export_reads_back_the_same_rows(spark, tiny_dir):
     assert sorted(exported.collect()) == sorted(direct.collect())
 
 
+def test_any_text_survives_the_csv_file(spark, tmp_path):
+    from riskfold.sources.csv_table import write_and_reload
+
+    texts = ["", None, "\x01", " a ", 'say "hi", ok', "two\nlines", '"', ",", "é 😀", "\\", '\\"', "null", "NULL"]
+    rows = [(i, text, None if i % 2 else i / 3) for i, text in enumerate(texts)]
+    table = spark.createDataFrame(rows, "id long, text string, share double")
+    assert sorted(write_and_reload(table, str(tmp_path / "table")).collect()) == sorted(table.collect())
+
+
 def test_profile_report_sections_match_the_profiles(spark, tiny_dir, tmp_path):
     tx = spark.read.parquet(f"{tiny_dir}/transaction_log.parquet")
     out = str(tmp_path / "report")
