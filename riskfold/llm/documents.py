@@ -24,6 +24,16 @@ def without_blanks(text: Column, keep: str = "") -> Column:
     return out
 
 
+def carried(docs: DataFrame, **beside: Column) -> DataFrame:
+    """The rows of ``docs`` as one column ``row``, so that no name can clash with those ``beside`` it."""
+    return docs.select(F.struct("*").alias("row"), *[column.alias(name) for name, column in beside.items()])
+
+
+def restored(rows: DataFrame, columns: list[str], **changed: Column) -> DataFrame:
+    """The columns that ``carried`` packed, some of them changed."""
+    return rows.select(*[changed.get(c, F.col("row").getField(c)).alias(c) for c in columns])
+
+
 def saved(df: DataFrame, job: str) -> DataFrame:
     """``df`` written once to the shared folder and read from there.
 

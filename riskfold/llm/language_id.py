@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskfold.llm.documents import read_documents
+from riskfold.llm.documents import carried, read_documents, restored
 
 #: The model learns from about this many documents of each language.
 DOCUMENTS_PER_LANGUAGE = 4000
@@ -163,7 +163,8 @@ def language_of(text: Column, model: LanguageModel, spark: SparkSession) -> Colu
         for texts in batches:
             yield pd.DataFrame([best_language(scores, text) for text in texts], columns=["lang_pred", "score"])
 
-    return predict(text)
+    # The optimizer copies a deterministic function into each filter on its result, and texts would be read twice.
+    return predict.asNondeterministic()(text)
 
 
 def held_out(doc_id: Column) -> Column:
@@ -190,15 +191,13 @@ def keep_identified(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
     """``docs`` without rows whose language can't be told, columns unchanged.
 
     Rows that are ``und`` or score below ``min_score`` go; a missing lang is
-    filled with the prediction.
+    filled with the prediction.  Rows without an id and repeated rows are judged
+    by their text alone; an empty table gives an empty result.
     """
     model = learn_languages(docs.where(~held_out(F.col("doc_id"))))
-    found = docs.select(
-        F.struct("*").alias("_row"), language_of(F.col("text"), model, docs.sparkSession).alias("_found")
-    ).where((F.col("_found.lang_pred") != UNDETERMINED) & (F.col("_found.score") >= min_score))
-    return found.select("_row.*", "_found").select(
-        *[F.coalesce("lang", "_found.lang_pred").alias(c) if c == "lang" else F.col(c) for c in docs.columns]
-    )
+    found = carried(docs, found=language_of(F.col("text"), model, docs.sparkSession))
+    kept = found.where((F.col("found.lang_pred") != UNDETERMINED) & (F.col("found.score") >= min_score))
+    return restored(kept, docs.columns, lang=F.coalesce("row.lang", "found.lang_pred"))
 
 
 def run_identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskfold.llm.documents import read_documents, saved, without_blanks
+from riskfold.llm.documents import carried, read_documents, restored, saved, without_blanks
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
@@ -183,22 +183,21 @@ def remove_frequent_lines(
 ) -> DataFrame:
     """The documents that ``quality_rules`` keeps, without their boilerplate lines.
 
-    Blank lines and all other columns stay as they are.
+    Blank lines and all other columns stay as they are.  Rows without an id are
+    judged by their text like any other, repeated rows all stay or go together,
+    and an empty table gives an empty result.
     """
-    kept = _verdicts(docs, id_col, text_col, host_col).where("kept").select(
-        F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("boilerplate").alias("_away")
-    )
-    same_text = F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(F.col(text_col)) == F.col("_key"))
+    kept = _verdicts(docs, id_col, text_col, host_col).where("kept").select("doc_id", "text_key", "boilerplate")
+    rows = carried(docs, own_id=F.col(id_col), own_key=F.xxhash64(F.col(text_col)))
+    same = F.col("own_id").eqNullSafe(F.col("doc_id")) & (F.col("own_key") == F.col("text_key"))
+    text = F.col("row").getField(text_col)
     own = F.zip_with(
-        F.split(F.col(text_col), "\n"),
-        _clean_lines(F.col(text_col)),
-        lambda line, clean: F.when(~F.array_contains("_away", F.xxhash64(clean)), line),
-    )
-    return (
-        docs.join(kept.dropDuplicates(["_id", "_key"]), same_text)
-        .withColumn(text_col, F.array_join(own, "\n"))
-        .select(docs.columns)
+        F.split(text, "\n"),
+        _clean_lines(text),
+        lambda line, clean: F.when(~F.array_contains("boilerplate", F.xxhash64(clean)), line),
     )
+    found = rows.join(kept.dropDuplicates(["doc_id", "text_key"]), same)
+    return restored(found, docs.columns, **{text_col: F.array_join(own, "\n")})
 
 
 def run_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskfold.llm.documents import read_documents
+from riskfold.llm.documents import carried, read_documents
 from riskfold.session import cut_lineage
 
 #: Weights of sources follow their size to this power: below 1, small sources gain.
@@ -120,21 +120,18 @@ def mix_sources(
     small = rates.count() <= MAX_BROADCAST_SOURCES
     rates = rates.select(F.col("source").alias("_rate_source"), F.col("rate").alias("_rate"))
     key = F.xxhash64(F.col(id_col), F.col(text_col), F.lit(seed))
-    columns = [c for c in docs.columns if c != "copy"]
-    rows = docs.select(
-        F.struct(*columns).alias("_row"), F.col(source_col).cast("string").alias("_source"), key.alias("_key")
-    )
+    rows = carried(docs.drop("copy"), _source=F.col(source_col).cast("string"), _key=key)
     copies = (
         rows.join(F.broadcast(rates) if small else rates, F.col("_source").eqNullSafe(F.col("_rate_source")))
         .withColumn("_copies", poisson_copies(F.col("_key"), F.col("_rate")))
         .where(F.col("_copies") > 0)
-        .select("_row", "_key", F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("copy"))
+        .select("row", "_key", F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("copy"))
     )
     return (
         copies.withColumn("_order", F.xxhash64("_key", "copy"))
         .repartition("_order")
         .sortWithinPartitions("_order")
-        .select("_row.*", "copy")
+        .select("row.*", "copy")
     )
 
 

@@ -1,9 +1,9 @@
 """SentencePiece BPE encoding and decoding by suffix-array matching.
 
 The words of a batch are cut where no piece of the vocabulary goes on; the parts
-that are new to a worker are concatenated and indexed by a suffix array.  A binary search finds the range of occurrences of every
-vocabulary piece; these edges, sorted by where they end, are then relaxed.  A
-piece may follow another only if merging the two from single characters leaves
+that are new to a worker are concatenated and indexed by a suffix array.  A
+binary search finds the range of occurrences of every vocabulary piece; these
+edges, sorted by where they end, are then relaxed.  A piece may follow another only if merging the two from single characters leaves
 them apart, which makes the one path that remains the merge order's own result.
 """
 
@@ -26,9 +26,9 @@ from riskfold.llm.documents import read_documents
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
 #: Words that a worker remembers with their pieces, and characters indexed at once.
-CACHED_WORDS, INDEXED_CHARS = 400_000, 600_000
+CACHED_WORDS, INDEXED_CHARS = 800_000, 600_000
 #: Documents encoded at once, which bounds the lists of ids in memory.
-BLOCK = 2000
+BLOCK = 500
 NEVER = np.int64(1 << 40)
 
 
@@ -198,8 +198,8 @@ def _bisect(column: np.ndarray, low: np.ndarray, high: np.ndarray, wanted: np.nd
     return low
 
 
-def split_words(words: list[str], table: PieceTable, index: PieceIndex) -> list[tuple[int, ...]]:
-    """Piece ids of each word; characters outside the vocabulary are given as bytes."""
+def split_words(words: list[str], table: PieceTable, index: PieceIndex) -> list[bytes]:
+    """Piece ids of each word, 32 bits each; characters outside the vocabulary are given as bytes."""
     lengths = np.array([len(word) for word in words])
     starts = np.cumsum(lengths + 1) - lengths - 1
     text = np.frombuffer("\0".join([*words, ""]).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
@@ -226,18 +226,24 @@ def split_words(words: list[str], table: PieceTable, index: PieceIndex) -> list[
         check = np.flatnonzero(~fits & (before >= 0))
         fits[check] = stay_apart(table, before[check], token[check])
         last[end[low:high][fits]], came[end[low:high][fits]] = token[fits], begin[fits]
-    last, came, out, unknown = last.tolist(), came.tolist(), [], table.unknown
-    for word, begin in zip(words, starts.tolist()):
-        at, ids = begin + len(word), []
-        while at > begin:
-            if last[at] == unknown:
-                raw = word[came[at] - begin].encode("utf-8", "surrogatepass")
-                ids += [table.bytes_from + byte for byte in reversed(raw)]
-            else:
-                ids.append(last[at])
-            at = came[at]
-        out.append(tuple(ids[::-1]))
-    return out
+    # Back from the end of every word at once.  Words lie one after the other, so their paths are in order too.
+    path, at = np.zeros(len(text) + 1, bool), starts + lengths
+    while len(at):
+        path[at] = True
+        at = came[at]
+        at = at[at > word_start[at]]
+    ends = np.flatnonzero(path)
+    ids = last[ends]
+    odd = ids == table.unknown
+    symbols = text[ends[odd] - 1]
+    sizes = np.ones(len(ids), np.int64)
+    sizes[odd] += (symbols > 0x7F).astype(np.int64) + (symbols > 0x7FF) + (symbols > 0xFFFF)
+    raw = "".join(map(chr, symbols.tolist())).encode("utf-8", "surrogatepass")
+    ids = np.repeat(ids, sizes).astype(np.int32)
+    ids[np.repeat(odd, sizes)] = np.frombuffer(raw, np.uint8).astype(np.int32) + table.bytes_from
+    packed = ids.tobytes()
+    borders = np.append(0, np.cumsum(sizes))[np.searchsorted(ends, np.append(starts, len(text)), "right")] * ids.itemsize
+    return [packed[low:high] for low, high in zip(borders.tolist(), borders[1:].tolist())]
 
 
 class PieceEncoder:
@@ -245,9 +251,14 @@ class PieceEncoder:
 
     def __init__(self, table: PieceTable):
         self.table, self.index = table, PieceIndex(table)
-        self.words: dict[str, tuple[int, ...]] = {}
-        self.parts: dict[str, tuple[int, ...]] = {}
-        self.space = table.spaces[1]
+        # Packed ids take a tenth of the memory of numbers, and no time from the garbage collector.
+        self.words: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
+        self.space = self._packed(table.spaces[1])
+
+    @staticmethod
+    def _packed(*ids: int) -> bytes:
+        return np.array(ids, np.int32).tobytes()
 
     def learn(self, words: set[str]) -> None:
         """Split the words that are new, a bounded number of characters at once."""
@@ -269,31 +280,32 @@ class PieceEncoder:
         if new:
             self.parts.update(zip(new, split_words(new, self.table, self.index)))
         for word, parts in zip(block, cut):
-            self.words[word[1:]] = tuple(chain.from_iterable(map(self.parts.__getitem__, parts)))
+            self.words[word[1:]] = b"".join(map(self.parts.__getitem__, parts))
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Piece ids of each text, as the library gives them without added pieces."""
         split = [text.replace(SPACE, " ").split(" ") if text else [] for text in texts]
         self.learn(set(chain.from_iterable(split)) - {""})
         known = self.words.__getitem__
-        return [
-            self._spaced(words) if "" in words else list(chain.from_iterable(map(known, words))) for words in split
-        ]
+        packed = (self._spaced(words) if "" in words else b"".join(map(known, words)) for words in split)
+        return [np.frombuffer(ids, np.int32) for ids in packed]
 
-    def _spaced(self, words: list[str]) -> list[int]:
+    def _spaced(self, words: list[str]) -> bytes:
         """Pieces of words with several spaces between them, which join from the left."""
         ids, spaces = [], 0
         for word in words:
             spaces += 1
             if word:
                 pieces = self.words[word]
-                joins = pieces[0] == self.space
-                ids += self._run(spaces if joins else spaces - 1)
-                ids += pieces[1:] if joins else pieces
+                if spaces > 1:
+                    joins = pieces.startswith(self.space)
+                    ids.append(self._run(spaces if joins else spaces - 1))
+                    pieces = pieces[len(self.space) :] if joins else pieces
+                ids.append(pieces)
                 spaces = 0
-        return ids + self._run(spaces)
+        return b"".join([*ids, self._run(spaces)])
 
-    def _run(self, spaces: int) -> list[int]:
+    def _run(self, spaces: int) -> bytes:
         """Pieces of a run of spaces: always the leftmost pair that is a piece joins."""
         sizes = self.table.spaces
         whole, rest = divmod(spaces, max(sizes))
@@ -304,11 +316,11 @@ class PieceEncoder:
                 at = 0
             else:
                 at += 1
-        return [sizes[max(sizes)]] * whole + [sizes[n] for n in parts]
+        return self._packed(*[sizes[max(sizes)]] * whole, *[sizes[n] for n in parts])
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """The text of piece ids, without the space that encoding puts first."""
-        text = b"".join(map(self.table.surfaces.__getitem__, ids)).decode("utf-8", "replace")
+        text = b"".join(map(self.table.surfaces.__getitem__, ids.tolist())).decode("utf-8", "replace")
         return text[1:] if text.startswith(" ") else text
 
 
@@ -340,7 +352,7 @@ def encode_documents(docs: DataFrame, model_path: str, id_col: str = "doc_id", t
         for texts in (batch[at : at + BLOCK] for batch in batches for at in range(0, len(batch), BLOCK)):
             ids = encoder.encode(texts.fillna("").tolist())
             read = [None if text is None else encoder.decode(one) for text, one in zip(texts, ids)]
-            arrays = [None if text is None else np.array(one, np.int32) for text, one in zip(texts, ids)]
+            arrays = [None if text is None else one for text, one in zip(texts, ids)]
             yield pd.DataFrame({"piece_ids": pd.Series(arrays, dtype=object), "decoded": pd.Series(read, dtype=object)})
 
     found = docs.select(F.col(id_col).alias("doc_id"), encode(F.col(text_col)).alias("found"))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from riskfold.llm.components import linked_groups
-from riskfold.llm.documents import read_documents, saved
+from riskfold.llm.documents import carried, read_documents, restored, saved
 
 SHINGLE_WORDS = 5
 #: Two documents link from this percentage of shared shingles on.
@@ -124,9 +124,7 @@ def _describe(counts: Broadcast):
                 spread = np.bincount((found >> np.uint64(59)).astype(np.int64), minlength=PARTS)
                 key = xxhash.xxh3_128_hexdigest(found.tobytes())
                 rows.append((doc_id, key, len(found), spread.astype(np.int32), prefix))
-            frame = pd.DataFrame(rows, columns=["doc_id", "key", "n", "spread", "prefix"])
-            frame["doc_id"] = frame["doc_id"].astype("Int64")
-            yield frame
+            yield pd.DataFrame(rows, columns=["doc_id", "key", "n", "spread", "prefix"])
 
     return describe
 
@@ -231,9 +229,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text")
     counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs))
     described = saved(
-        docs.mapInPandas(
-            _describe(counts), "doc_id long, key string, n int, spread array<int>, prefix array<long>"
-        ),
+        # Ids pass pandas as text: beside a null it would turn large numbers into rounded ones.
+        docs.withColumn("doc_id", F.col("doc_id").cast("string"))
+        .mapInPandas(_describe(counts), "doc_id string, key string, n int, spread array<int>, prefix array<long>")
+        .withColumn("doc_id", F.col("doc_id").cast("long")),
         "shingle_prefixes",
     )
     sets = described.where("n > 0").groupBy("key").agg(F.min("doc_id").alias("node"))
@@ -272,7 +271,8 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     Rows without an id stay; rows that repeat an id stay or go together.
     """
     away = near_duplicates(docs).where("component_id != doc_id").select("doc_id").distinct()
-    return docs.join(away, "doc_id", "left_anti").select(docs.columns)
+    rows = carried(docs, own_id=F.col("doc_id"))
+    return restored(rows.join(away, F.col("own_id") == F.col("doc_id"), "left_anti"), docs.columns)
 
 
 def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

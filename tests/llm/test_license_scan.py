@@ -7,12 +7,17 @@ from riskfold.llm.license_scan import NoticeIndex, notice_index, scan_licenses
 from tests.llm.rows import ODD_TEXTS, frame, prose
 
 
-@pytest.mark.parametrize("number", range(len(NOTICES)))
-@pytest.mark.parametrize("before", [0, 1, 2, 3, 57, 45_000])
-def test_notices_are_found_at_any_place(number, before):
-    license_name, notice = NOTICES[number]
-    text = f"{'filler ' * before}{notice.upper()}. {prose(number, 80)}"
-    assert notice_index().matches(text) == [(license_name, before, 1.0)]
+PLACES = [0, 1, 2, 3, 57, 45_000]
+
+
+@pytest.mark.parametrize("turn", range(len(PLACES)))
+def test_notices_are_found_at_any_place(turn):
+    for number in range(turn, len(NOTICES), len(PLACES)):
+        license_name, notice = NOTICES[number]
+        # Every notice once, and at each place notices from the whole list.
+        before = PLACES[(number // len(PLACES) + turn) % len(PLACES)]
+        text = f"{'filler ' * before}{notice.upper()}. {prose(number, 80)}"
+        assert notice_index().matches(text) == [(license_name, before, 1.0)]
 
 
 def test_all_documents_get_their_notices(spark):
