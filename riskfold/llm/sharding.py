@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import heapq
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -117,6 +118,16 @@ def read_slot_map(spark: SparkSession, path: str, version: int) -> DataFrame:
     return spark.read.schema(MAP_SCHEMA).parquet(f"{path}/version={version}")
 
 
+def latest_version(spark: SparkSession, path: str) -> int:
+    """Number of the newest map stored at ``path``, 0 where there is none."""
+    try:
+        return spark.read.schema(MAP_SCHEMA).parquet(path).agg(F.max("version")).first()[0] or 0
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0
+
+
 def place_records(records: DataFrame, slot_map: DataFrame) -> DataFrame:
     """Shard of every record and its place in the shard, gapless from 0.
 
@@ -141,7 +152,11 @@ def shard_documents(docs: DataFrame, map_path: str, shards: int = SHARDS) -> Dat
 
     Returns doc_id, size, text_crc32, law (``bytes``), shard, slot (the place in
     the shard), grown_shard (null: adding a shard edits the map instead) and
-    virtual_slot.  The map is stored as version 1 under ``map_path``.
+    virtual_slot.
+
+    The map is stored under ``map_path``.  Where an earlier run left one, the
+    newest is edited and stored as the next version: only the slots that must
+    move for even shards, or for another number of them, change their shard.
 
     Null texts have size 8.  Repeated rows share a virtual slot and take a
     place each.  An empty table gives an empty result and an even map.
@@ -149,8 +164,14 @@ def shard_documents(docs: DataFrame, map_path: str, shards: int = SHARDS) -> Dat
     spark = docs.sparkSession
     records = hash_records(docs)
     sizes = slot_sizes(records)
-    store_slot_map(spark, map_path, 1, assign_slots(sizes, shards), sizes)
-    return place_records(records, read_slot_map(spark, map_path, 1)).select(
+    version = latest_version(spark, map_path)
+    if version:
+        before = {row["virtual_slot"]: row["shard"] for row in read_slot_map(spark, map_path, version).collect()}
+        shard_of = rebalance(before, sizes, shards)
+    else:
+        shard_of = assign_slots(sizes, shards)
+    store_slot_map(spark, map_path, version + 1, shard_of, sizes)
+    return place_records(records, read_slot_map(spark, map_path, version + 1)).select(
         "doc_id",
         "size",
         "text_crc32",

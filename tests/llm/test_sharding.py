@@ -45,3 +45,16 @@ def test_missing_ids_spread_and_empty_table(spark):
     rows = shard_documents(docs, output_path(spark, "slot_map_test")).collect()
     assert len({r["virtual_slot"] for r in rows}) > 300
     assert shard_documents(frame(spark, []), output_path(spark, "slot_map_test")).count() == 0
+
+
+def test_a_later_run_edits_the_stored_map(spark):
+    path = output_path(spark, "slot_map_test")
+    texts = [prose(i, 20 + i % 40) for i in range(1500)]
+    first = {r["doc_id"]: r["shard"] for r in shard_documents(frame(spark, texts[:1200]), path, shards=4).collect()}
+    second = {r["doc_id"]: r for r in shard_documents(frame(spark, texts), path, shards=5).collect()}
+    versions = [{r.virtual_slot: r.shard for r in read_slot_map(spark, path, v).collect()} for v in (1, 2)]
+    moved = [slot for slot, shard in versions[0].items() if versions[1][slot] != shard]
+    assert len(versions[0]) == len(versions[1]) == SLOTS and 0 < len(moved) < 0.4 * SLOTS
+    assert all(second[i]["shard"] == shard or second[i]["virtual_slot"] in moved for i, shard in first.items())
+    loads = [sum(r["size"] for r in second.values() if r["shard"] == shard) for shard in range(5)]
+    assert max(loads) < 1.05 * sum(loads) / 5
