@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskfold.operators.customers import AGGREGATE_COLUMNS, RFM_COLUMNS, customer_features, rfm, snapshot_literal
 from riskfold.operators.drift import feature_drift
+from riskfold.operators.score_bands import score_bands
 from riskfold.plans.modeling import label_customers
+from riskfold.plans.scoring import score_customers
 from riskfold.plans.tables import transaction_log
 from riskfold.session import cut_lineage, output_path
 from riskfold.sources.transactions import MODE_COLUMNS, with_event_time
@@ -16,6 +19,7 @@ from riskfold.sources.transactions import MODE_COLUMNS, with_event_time
 BASELINE = ("2023-07-01", "2024-01-01")
 CURRENT = ("2024-01-01", "2024-07-01")
 CUTOFF = "2024-04-01"
+OUTCOMES_END = "2024-07-01"
 
 
 def between(tx: DataFrame, start: str | None, end: str | None) -> DataFrame:
@@ -81,3 +85,15 @@ def run_proxy_label_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg("later_value").alias("mean_later_value"),
     ).write.parquet(f"{out_dir}/summary")
     return rows
+
+
+def validate_scores(model: PipelineModel, tx: DataFrame, cutoff: str = CUTOFF, end: str = OUTCOMES_END) -> DataFrame:
+    """Score bands of customers as of ``cutoff`` beside the share that lapsed.
+
+    The model sees earlier rows only.  A customer lapsed if no row follows from the
+    cut-off on and before ``end``.
+    """
+    scores = score_customers(model, rfm(between(tx, None, cutoff), snapshot=cutoff))
+    active = between(tx, cutoff, end).select("CustomerId", F.lit(False).alias("lapsed")).distinct()
+    outcomes = scores.join(active, "CustomerId", "left").withColumn("lapsed", F.coalesce("lapsed", F.lit(True)))
+    return score_bands(outcomes)
