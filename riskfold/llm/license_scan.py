@@ -30,6 +30,8 @@ BANDS = 80
 MIN_CONTAINMENT = 0.8
 #: Notices with fewer shingles name a licence and end in its version, so their end must be there.
 PASSAGE_SHINGLES = 10
+#: Words between a reservation of rights and the licence that it introduces, at most.
+HEADER_WORDS = 20
 #: Shingles handled at once, which bounds memory for very long texts.
 CHUNK = 40_000
 
@@ -100,6 +102,8 @@ class NoticeIndex:
 
         Where notices overlap, the one with most shingles in the text counts, then the
         one that is contained best: licences often repeat the passages of others.
+        Reserved rights right before a licence belong to its copyright line and are
+        no notice of their own.
         """
         found = shingles(text or "")
         hits = []
@@ -117,7 +121,13 @@ class NoticeIndex:
             end = start + self.lengths[number]
             if all(end <= begin or start >= stop for begin, stop, *_ in taken):
                 taken.append((start, end, self.names[number], -part))
-        return [(name, start, part) for start, _, name, part in sorted(taken)]
+        taken.sort()
+        following = [start for start, *_ in taken[1:]] + [len(found) + HEADER_WORDS + 1]
+        return [
+            (name, start, part)
+            for (start, end, name, part), after in zip(taken, following)
+            if name != "proprietary" or after - end > HEADER_WORDS
+        ]
 
 
 @cache

@@ -56,6 +56,8 @@ version. You should have received a copy of the GNU {}General Public License alo
     [
         (BSD + "THIS SOFTWARE IS PROVIDED AS IS", ["BSD-2-Clause"]),
         (BSD + NAMES + "THIS SOFTWARE IS PROVIDED AS IS", ["BSD-3-Clause"]),
+        ("Copyright (c) 2019, The Authors. All rights reserved.\n\n" + BSD, ["BSD-2-Clause"]),
+        ("Copyright (c) 2019, The Authors. All rights reserved.", ["proprietary"]),
         (GNU.format("", "2", ""), ["GPL-2.0"]),
         (GNU.format("", "3", ""), ["GPL-3.0"]),
         (GNU.format("Affero ", "3", "Affero "), ["AGPL-3.0"]),
