@@ -3,7 +3,7 @@
 A document is the set of its 5-word shingles.  If two sets are similar enough,
 their rarest shingles overlap, so only a short rare-first prefix of each set is
 joined.  Candidates then pass filters on their lengths, on the positions of the
-shared shingle and on the spread of their shingles; the pairs left are verified
+shared shingle and on a sketch of their sets; the few pairs left are verified
 once on their whole texts.
 """
 
@@ -29,8 +29,6 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
 #: Shingles are counted by this many hash buckets, which bounds the table of counts.
 BUCKETS = 1 << 18
-#: Parts of the hash range whose shingle counts are compared before verification.
-PARTS = 32
 #: Bytes of text whose words are hashed at once.
 BLOCK_BYTES = 1 << 18
 #: Random keys of the 256 bytes, and the odd number whose powers tell their places apart.
@@ -111,8 +109,20 @@ def prefix_length(n: int) -> int:
     return n - -(-n * SIMILAR_PERCENT // 100) + 1 if n else 0
 
 
+def parity_sketch(found: np.ndarray) -> np.ndarray:
+    """Whether an odd number of shingles falls on each place, 64 places in a number.
+
+    There are as many places as shingles, rounded up to a power of two.  Each
+    shingle that only one of two sets has turns one place, so sketches never
+    differ in more places than the sets do in shingles.
+    """
+    places = 1 << max(6, (len(found) - 1).bit_length())
+    odd = np.bincount((found & np.uint64(places - 1)).astype(np.int64), minlength=places) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
+
+
 def _describe(counts: Broadcast):
-    """Per document: a key of its word sequence, its set's size, spread and prefix."""
+    """Per document: a key of its word sequence, its set's size, sketch and prefix."""
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         table = counts.value
@@ -121,10 +131,9 @@ def _describe(counts: Broadcast):
             for doc_id, found in zip(batch["doc_id"], shingle_sets(batch["text"])):
                 rare_first = np.lexsort((found, table[(found % np.uint64(BUCKETS)).astype(np.int64)]))
                 prefix = found[rare_first[: prefix_length(len(found))]].view(np.int64)
-                spread = np.bincount((found >> np.uint64(59)).astype(np.int64), minlength=PARTS)
                 key = xxhash.xxh3_128_hexdigest(found.tobytes())
-                rows.append((doc_id, key, len(found), spread.astype(np.int32), prefix))
-            yield pd.DataFrame(rows, columns=["doc_id", "key", "n", "spread", "prefix"])
+                rows.append((doc_id, key, len(found), parity_sketch(found), prefix))
+            yield pd.DataFrame(rows, columns=["doc_id", "key", "n", "sketch", "prefix"])
 
     return describe
 
@@ -185,18 +194,30 @@ def similar(ones: pd.Series, others: pd.Series) -> pd.Series:
     return pd.Series(linked)
 
 
+def _folded(sketch: Column, size: Column) -> Column:
+    """A sketch with half as many places, if it has more than ``size`` numbers."""
+    half = F.shiftright(F.size(sketch), 1)
+    low, high = F.slice(sketch, F.lit(1), half), F.slice(sketch, half + 1, half)
+    return F.when(F.size(sketch) > size, F.zip_with(low, high, lambda x, y: x.bitwiseXOR(y))).otherwise(sketch)
+
+
+def _places_apart(one: Column, other: Column) -> Column:
+    """Places in which two sketches differ; one may have twice as many as the other."""
+    ones, others = _folded(one, F.size(other)), _folded(other, F.size(one))
+    turned = F.zip_with(ones, others, lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    return F.aggregate(turned, F.lit(0), lambda total, x: total + x)
+
+
 def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs (a, b) that link, after the spread filter and on whole texts.
+    """The pairs (a, b) that link, after the sketch filter and on whole texts.
 
-    Each shingle that only one set has moves the parts' counts by one at most,
-    so sets whose counts differ too much can't share enough.
+    Sets whose sketches differ in too many places can't share enough, so hardly
+    a text is moved that has no similar one.
     """
     for end in "ab":
-        side = nodes.select(*[F.col(c).alias(f"{end}_{c}") for c in ("node", "n", "spread")])
+        side = nodes.select(*[F.col(c).alias(f"{end}_{c}") for c in ("node", "n", "sketch")])
         pairs = pairs.join(side, F.col(end) == F.col(f"{end}_node"))
-    apart = F.aggregate(
-        F.zip_with("a_spread", "b_spread", lambda x, y: F.abs(x - y)), F.lit(0), lambda total, x: total + x
-    )
+    apart = _places_apart(F.col("a_sketch"), F.col("b_sketch"))
     sizes = F.col("a_n") + F.col("b_n")
     close = saved(pairs.where(apart <= sizes - 2 * _least_overlap(F.col("a_n"), F.col("b_n"))).select("a", "b"), "pairs")
     ends = close.select(F.col("a").alias("node")).union(close.select("b")).distinct()
@@ -231,13 +252,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     described = saved(
         # Ids pass pandas as text: beside a null it would turn large numbers into rounded ones.
         docs.withColumn("doc_id", F.col("doc_id").cast("string"))
-        .mapInPandas(_describe(counts), "doc_id string, key string, n int, spread array<int>, prefix array<long>")
+        .mapInPandas(_describe(counts), "doc_id string, key string, n int, sketch array<long>, prefix array<long>")
         .withColumn("doc_id", F.col("doc_id").cast("long")),
         "shingle_prefixes",
     )
     sets = described.where("n > 0").groupBy("key").agg(F.min("doc_id").alias("node"))
-    firsts = described.withColumn("node", F.col("doc_id")).join(sets, ["node", "key"], "left_semi")
-    nodes = firsts.select("node", "n", "spread").dropDuplicates(["node"])
+    # Only the ids of copies are looked up, so that the prefixes need no shuffle of their own.
+    copies = described.where("n > 0").select("doc_id", "key").join(sets, "key").where("doc_id != node").select("doc_id", "key")
+    firsts = described.where("n > 0 and doc_id is not null").join(copies, ["doc_id", "key"], "left_anti")
+    firsts = firsts.withColumnRenamed("doc_id", "node")
+    nodes = saved(firsts.select("node", "n", "sketch").dropDuplicates(["node"]), "shingle_sketches")
     postings = firsts.select("node", "n", F.posexplode("prefix").alias("at", "shingle"))
     in_order = postings.repartition("shingle").sortWithinPartitions("shingle", "n", "node")
     shared = saved(

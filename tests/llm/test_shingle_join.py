@@ -1,7 +1,12 @@
 import random
 import re
 
-from riskfold.llm.shingle_join import keep_one_of_each, near_duplicates, prefix_length
+import numpy as np
+from pyspark.sql import functions as F
+
+from riskfold.llm import shingle_join
+from riskfold.llm.documents import saved
+from riskfold.llm.shingle_join import _places_apart, keep_one_of_each, near_duplicates, parity_sketch, prefix_length
 from tests.llm.rows import ODD_TEXTS, frame, prose
 from tests.llm.test_components import expected
 
@@ -74,3 +79,34 @@ def test_prefixes_are_long_enough():
     for n in range(1, 200):
         least = next(k for k in range(n + 1) if 100 * k >= 75 * n)
         assert prefix_length(n) == n - least + 1
+
+
+def test_sketches_differ_less_than_their_sets(spark):
+    draw = np.random.default_rng(3)
+    rows = []
+    for n, m, shared in [(60, 66, 60), (64, 80, 60), (200, 260, 200), (250, 262, 240), (300, 300, 0)]:
+        both = draw.integers(0, 1 << 64, n + m - shared, np.uint64)
+        sketches = [parity_sketch(found).tolist() for found in (both[:n], both[n - shared :])]
+        rows.append((*sketches, n + m - 2 * shared))
+    found = spark.createDataFrame(rows, "one array<long>, other array<long>, apart int")
+    places = found.select(_places_apart(F.col("one"), F.col("other")), _places_apart(F.col("other"), F.col("one")), "apart")
+    for one, other, apart in places.collect():
+        assert one == other <= apart
+    # Sets of 300 without a common shingle: similar ones differ in 85 at most.
+    assert one > 85
+
+
+def test_texts_that_only_share_a_passage_are_not_moved(spark, monkeypatch):
+    moved = []
+
+    def noted(df, job):
+        out = saved(df, job)
+        if job == "pair_texts":
+            moved.append(out.count())
+        return out
+
+    monkeypatch.setattr(shingle_join, "saved", noted)
+    passage = prose(77, 150)
+    texts = [f"{prose(300 + i, 100)} {passage}" for i in range(20)]
+    assert groups_of(frame(spark, texts)) == brute_force(texts)
+    assert sum(moved) == 0
