@@ -100,3 +100,12 @@ def test_boxplot(spark):
     assert r.lower_whisker == inside.min() and r.upper_whisker == inside.max()
     assert r.n_low == int((s < inside.min()).sum()) and r.n_high == int((s > inside.max()).sum())
     assert not math.isnan(r.iqr)
+
+
+def test_values_of_each_column_are_counted_apart(spark):
+    rows = spark.createDataFrame([("a", "x"), ("a", None), ("b", "x")], "one string, other string")
+    counts = prof.value_counts(rows, ["one", "other"], "column_name")
+    assert sorted(map(tuple, counts.collect())) == [("one", "a", 2), ("one", "b", 1), ("other", "x", 2)]
+    # One aggregate for each column, so none holds the values of all of them.
+    summary = prof.categorical_summary(rows, ["one", "other"])
+    assert summary._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [") == 3
