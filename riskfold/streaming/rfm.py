@@ -21,6 +21,9 @@ from riskfold.operators.customers import recency_days
 from riskfold.sources.transactions import TRANSACTION_SCHEMA, clean_amount, validate_columns, with_event_time
 from riskfold.streaming.source import stream_source
 
+#: Size of the files that a micro-batch of a stored table takes.  Every batch runs the same number of
+#: state tasks, so one for each small file would cost more than its rows.
+BATCH_BYTES = 1 << 30
 #: Micro-batches between two snapshots of the state.
 SNAPSHOT_EVERY = 20
 
@@ -75,12 +78,14 @@ def start_rfm_stream(
     checkpoint: str,
     *,
     file_glob: str = "*.parquet",
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = 1,
     available_now: bool = True,
 ):
+    """Start the stream; without ``max_files_per_trigger`` a batch takes ``BATCH_BYTES`` of files."""
+    by_files = max_files_per_trigger is not None
     stream = (
         spark.readStream.schema(TRANSACTION_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option(*("maxFilesPerTrigger", max_files_per_trigger) if by_files else ("maxBytesPerTrigger", BATCH_BYTES))
         .option("pathGlobFilter", file_glob)
         .parquet(source)
     )
@@ -110,7 +115,9 @@ def run_rfm_stream(
     # A stream gives columns that its files lack as NULL, so their schema is checked before.
     validate_columns(spark.read.option("pathGlobFilter", file_glob).parquet(source))
     state, checkpoint = f"{out_dir}/state", f"{out_dir}/checkpoint"
-    start_rfm_stream(spark, source, state, checkpoint, file_glob=file_glob).awaitTermination()
+    start_rfm_stream(
+        spark, source, state, checkpoint, file_glob=file_glob, max_files_per_trigger=None
+    ).awaitTermination()
     return current_rfm(state, spark)
 
 

@@ -84,3 +84,14 @@ def test_stream_without_a_needed_column_fails_by_name(spark, tiny_dir, tmp_path)
     pq.write_table(table, tmp_path / "in" / "tx.parquet")
     with pytest.raises(ValueError, match="Value"):
         run_rfm_stream(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+
+
+def test_small_files_of_a_table_share_a_micro_batch(spark, tiny_dir, tmp_path):
+    shutil.os.makedirs(tmp_path / "in")
+    table = pq.read_table(f"{tiny_dir}/transaction_log.parquet")
+    step = table.num_rows // 3 + 1
+    for i in range(3):
+        pq.write_table(table.slice(i * step, step), tmp_path / "in" / f"tx-{i}.parquet")
+    got = run_rfm_stream(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert sorted(got.collect()) == sorted(rfm(spark.read.parquet(f"{tiny_dir}/transaction_log.parquet")).collect())
+    assert [p.name for p in (tmp_path / "out/state/updates").glob("batch_id=*")] == ["batch_id=0"]
