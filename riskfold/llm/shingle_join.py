@@ -208,6 +208,12 @@ def _places_apart(one: Column, other: Column) -> Column:
     return F.aggregate(turned, F.lit(0), lambda total, x: total + x)
 
 
+def _close(a: str, b: str) -> Column:
+    """Whether two sets can share enough, by the places in which their sketches differ."""
+    n, m = F.col(f"{a}n"), F.col(f"{b}n")
+    return _places_apart(F.col(f"{a}sketch"), F.col(f"{b}sketch")) <= n + m - 2 * _least_overlap(n, m)
+
+
 def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (a, b) that link, after the sketch filter and on whole texts.
 
@@ -217,9 +223,7 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     for end in "ab":
         side = nodes.select(*[F.col(c).alias(f"{end}_{c}") for c in ("node", "n", "sketch")])
         pairs = pairs.join(side, F.col(end) == F.col(f"{end}_node"))
-    apart = _places_apart(F.col("a_sketch"), F.col("b_sketch"))
-    sizes = F.col("a_n") + F.col("b_n")
-    close = saved(pairs.where(apart <= sizes - 2 * _least_overlap(F.col("a_n"), F.col("b_n"))).select("a", "b"), "pairs")
+    close = saved(pairs.where(_close("a_", "b_")).select("a", "b"), "pairs")
     ends = close.select(F.col("a").alias("node")).union(close.select("b")).distinct()
     texts = saved(docs.join(ends, F.col("doc_id") == F.col("node")).select("node", "text"), "pair_texts")
     return (
@@ -280,7 +284,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     tried = saved(closest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "tried_pairs")
     links = saved(_verified(tried, nodes, docs), "linked_pairs")
     members = shared.select(F.col("shingle").alias("key"), "node", "n", "at")
-    components = linked_groups(members, tried, links, lambda pairs: _verified(pairs, nodes, docs), _may_link)
+    components = linked_groups(
+        members,
+        tried,
+        links,
+        lambda pairs: _verified(pairs, nodes, docs),
+        _may_link,
+        details=nodes.select("node", "sketch"),
+        close=_close,
+    )
     member = described.select("doc_id", "key", F.col("n").cast("long").alias("n_shingles")).join(sets, "key", "left")
     return member.join(components, F.col("node") == F.col("id"), "left").select(
         "doc_id",

@@ -4,7 +4,7 @@ import re
 import numpy as np
 from pyspark.sql import functions as F
 
-from riskfold.llm import shingle_join
+from riskfold.llm import components, shingle_join
 from riskfold.llm.documents import saved
 from riskfold.llm.shingle_join import _places_apart, keep_one_of_each, near_duplicates, parity_sketch, prefix_length
 from tests.llm.rows import ODD_TEXTS, frame, prose
@@ -27,8 +27,8 @@ def brute_force(texts):
         for j in range(i)
         if sets[i] and sets[j] and 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j])
     ]
-    components = expected(links)
-    return {i: (len(s), components.get(i, i)) for i, s in enumerate(sets)}
+    groups = expected(links)
+    return {i: (len(s), groups.get(i, i)) for i, s in enumerate(sets)}
 
 
 def edited(text, seed, edits):
@@ -110,3 +110,21 @@ def test_texts_that_only_share_a_passage_are_not_moved(spark, monkeypatch):
     texts = [f"{prose(300 + i, 100)} {passage}" for i in range(20)]
     assert groups_of(frame(spark, texts)) == brute_force(texts)
     assert sum(moved) == 0
+
+
+def test_pairs_that_only_share_a_passage_are_not_stored(spark, monkeypatch):
+    compared = []
+
+    def noted(df, job):
+        out = saved(df, job)
+        if job == "tried_pairs":
+            compared.append(out.count())
+        return out
+
+    monkeypatch.setattr(components, "saved", noted)
+    # The passage is common enough to be joined on, but not to make the texts similar.
+    passage = prose(77, 202)
+    texts = [f"{prose(300 + i, 62)} {passage}" for i in range(60)]
+    assert groups_of(frame(spark, texts)) == brute_force(texts)
+    # The hubs are compared with every text; hardly another of the 1,770 pairs is stored.
+    assert len(compared) == 2 and compared[-1] < 10
