@@ -57,3 +57,19 @@ def test_unreadable_text_is_null(spark):
         None,
     ]
     assert _parse(spark, junk) == [None] * len(junk)
+
+
+def test_each_text_is_matched_once(spark):
+    parsed = spark.createDataFrame([("2024-01-01",)], "s string").select(parse_event_time("s"))
+    plan = parsed._jdf.queryExecution().analyzed().toString().lower()
+    assert plan.count("rlike(") == 1 and "regexp_extract" not in plan
+
+
+def test_time_without_a_zone_is_utc_in_any_session(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = _parse(spark, ["2024-01-01", "2024-01-01 10:00:00.25", "2024-01-01T10:00:00-05:30", "0000-01-01", "2024-01-01T10:00:00+19:00"])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == [_us(2024, 1, 1), _us(2024, 1, 1, 10) + 250_000, _us(2024, 1, 1, 15, 30), -62_167_219_200_000_000, None]
