@@ -60,7 +60,7 @@ def test_unreadable_text_is_null(spark):
 
 
 def test_each_text_is_matched_once(spark):
-    parsed = spark.createDataFrame([("2024-01-01",)], "s string").select(parse_event_time("s"))
+    parsed = spark.createDataFrame([("2024-01-01",)], "s string").select(parse_event_time("s").alias("time"))
     plan = parsed._jdf.queryExecution().analyzed().toString().lower()
     assert plan.count("rlike(") == 1 and "regexp_extract" not in plan
 
