@@ -34,6 +34,9 @@ BLOCK_BYTES = 1 << 18
 #: Random keys of the 256 bytes, and the odd number whose powers tell their places apart.
 BYTE_KEYS = np.random.default_rng(5).integers(0, 1 << 64, 256, np.uint64)
 BASE = 0xD6E8FEB86659FD93
+#: Places that every sketch has at least.  In small sketches many differences fall on
+#: one place and cancel out, so that sets below the limit look similar enough.
+SKETCH_PLACES = 1 << 10
 #: Sets compared with another at once.
 COMPARED = 256
 POSTING = ["shingle", "node", "n", "at"]
@@ -112,11 +115,12 @@ def prefix_length(n: int) -> int:
 def parity_sketch(found: np.ndarray) -> np.ndarray:
     """Whether an odd number of shingles falls on each place, 64 places in a number.
 
-    There are as many places as shingles, rounded up to a power of two.  Each
+    There are ``SKETCH_PLACES`` or, in larger sets, as many places as shingles,
+    rounded up to a power of two.  Each
     shingle that only one of two sets has turns one place, so sketches never
     differ in more places than the sets do in shingles.
     """
-    places = 1 << max(6, (len(found) - 1).bit_length())
+    places = max(SKETCH_PLACES, 1 << (len(found) - 1).bit_length())
     odd = np.bincount((found & np.uint64(places - 1)).astype(np.int64), minlength=places) & 1
     return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
 

@@ -96,6 +96,17 @@ def test_sketches_differ_less_than_their_sets(spark):
     assert one > 85
 
 
+def test_sketches_tell_small_sets_below_the_limit_apart():
+    draw = np.random.default_rng(4)
+    close = 0
+    for _ in range(200):
+        # 120 of 172 shingles are shared: 70 %.  Similar sets of 146 differ in 40 at most.
+        both = draw.integers(0, 1 << 64, 172, np.uint64)
+        one, other = (parity_sketch(found) for found in (both[:146], both[26:]))
+        close += int(np.bitwise_count(one ^ other).sum()) <= 40
+    assert close < 10
+
+
 def test_texts_that_only_share_a_passage_are_not_moved(spark, monkeypatch):
     moved = []
 
